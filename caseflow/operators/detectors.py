@@ -636,4 +636,4 @@ def sequential_phone(b: DataFrame) -> DataFrame:
 
 def prefix_length(size: int, threshold: float) -> int:
     """Prefix length for Jaccard prefix filtering (exposed for tests)."""
-    return size - math.ceil(threshold * size) + 1
+    return size - math.ceil(threshold * size - 1e-9) + 1
