@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseflow.functions.normalize import alnum_upper, digits, email_key, name_key, non_blank
+from caseflow.operators.sequence import previous_and_running_max
 
 DEFAULT_KEYWORDS = ["JAIL", "CORRECTIONAL", "DETENTION", "PRISON"]
 ACTIVE_STATUSES = ["Active", "ACTIVE"]
@@ -564,35 +565,50 @@ def timeline_checks(b: DataFrame, days: int = 2) -> DataFrame:
     )
 
 
-def _eligibility_order() -> Window:
-    return Window.partitionBy("patient_id").orderBy(
-        F.col("eligibility_start_date").asc(), F.col("case_id").asc(), F.col("eligibility_end_date").asc_nulls_last()
-    )
-
-
 def _windows(b: DataFrame) -> DataFrame:
     return b.filter(F.col("eligibility_start_date").isNotNull()).select(
         "patient_id", "case_id", "eligibility_start_date", "eligibility_end_date"
     )
 
 
+def eligibility_scan(b: DataFrame) -> DataFrame:
+    """Each eligibility window with the previous window's end and the latest end of all earlier ones.
+
+    Per patient, windows are ordered by start, case id, then end (NULL last).
+    The scan is range-partitioned rather than windowed by patient, so a patient
+    holding a large share of all rows is still split over many tasks.
+    """
+    w = _windows(b).withColumn("_end_day", F.unix_date("eligibility_end_date").cast("double"))
+    order = [
+        F.col("eligibility_start_date").asc(),
+        F.col("case_id").asc(),
+        F.col("eligibility_end_date").asc_nulls_last(),
+    ]
+    s = previous_and_running_max(w, "patient_id", order, "_end_day")
+    return s.select(
+        "patient_id",
+        "case_id",
+        "eligibility_start_date",
+        "eligibility_end_date",
+        F.date_from_unix_date(F.col("prev_val").cast("int")).alias("prev_end"),
+        F.date_from_unix_date(F.col("max_prior").cast("int")).alias("max_prior_end"),
+    )
+
+
 def overlapping_eligibility(b: DataFrame) -> DataFrame:
-    """Windows starting on or before the end of the same patient's previous window."""
-    prev_end = F.lag("eligibility_end_date").over(_eligibility_order())
-    return (
-        _windows(b)
-        .select("patient_id", "case_id", "eligibility_start_date", prev_end.alias("prev_end"))
-        .filter(F.col("eligibility_start_date") <= F.col("prev_end"))
+    """Windows starting on or before the end of the same patient's previous window.
+
+    Only the immediately previous window counts, and a NULL previous end never flags.
+    """
+    return eligibility_scan(b).filter(F.col("eligibility_start_date") <= F.col("prev_end")).select(
+        "patient_id", "case_id", "eligibility_start_date", "prev_end"
     )
 
 
 def eligibility_overlap_any(b: DataFrame) -> DataFrame:
     """Windows starting on or before the latest end among all earlier windows of the patient."""
-    w = _eligibility_order().rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        _windows(b)
-        .select("patient_id", "case_id", "eligibility_start_date", F.max("eligibility_end_date").over(w).alias("max_prior_end"))
-        .filter(F.col("eligibility_start_date") <= F.col("max_prior_end"))
+    return eligibility_scan(b).filter(F.col("eligibility_start_date") <= F.col("max_prior_end")).select(
+        "patient_id", "case_id", "eligibility_start_date", "max_prior_end"
     )
 
 

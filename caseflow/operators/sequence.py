@@ -1,0 +1,137 @@
+"""Ordered scans within a key that never put one key's rows in one task.
+
+``previous_and_running_max`` gives each row the value of the previous row of its
+key and the greatest value among all earlier rows of its key, in a total order.
+A window partitioned by the key would send all of a key's rows to one task; here
+the rows are range-partitioned on (key, order) instead, so a key holding a third
+of all rows is spread over many partitions, and the scan is stitched across
+partition boundaries:
+
+1. range-partition and sort, then checkpoint so partitions stay fixed;
+2. summarize each partition in one row (first key, last key, last value, and
+   the greatest value of its last key) - a table bounded by the partition count;
+3. turn the summaries into each partition's carried-in state with windows over
+   that small table (keys are contiguous in the global order, so a key that
+   spans partitions ends every partition before the last one it touches);
+4. scan each partition with numpy over Arrow batches, starting from the carry.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_NONE = -(2**62)
+
+
+def _summaries(batches, key: str, value: str):
+    pid = TaskContext.get().partitionId()
+    first_key = last_key = None
+    last_val = np.nan
+    last_max = np.nan
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        k = pdf[key].to_numpy()
+        v = pdf[value].to_numpy(dtype="float64", na_value=np.nan)
+        if first_key is None:
+            first_key = k[0]
+        tail = k == k[-1]
+        tail_max = np.nanmax(v[tail]) if np.any(~np.isnan(v[tail])) else np.nan
+        if last_key is not None and k[-1] == last_key and k[0] == last_key:
+            last_max = np.nanmax([last_max, tail_max]) if not (np.isnan(last_max) and np.isnan(tail_max)) else np.nan
+        else:
+            last_max = tail_max
+        last_key, last_val = k[-1], v[-1]
+    if first_key is not None:
+        yield pd.DataFrame(
+            {"pid": [pid], "first_key": [first_key], "last_key": [last_key], "last_val": [last_val], "last_max": [last_max]}
+        )
+
+
+def _scan(batches, key: str, value: str, carry: dict):
+    pid = TaskContext.get().partitionId()
+    state = carry.get(pid)
+    cur_key, cur_last, cur_max = state if state is not None else (None, np.nan, np.nan)
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        k = pdf[key].to_numpy()
+        v = pdf[value].to_numpy(dtype="float64", na_value=np.nan)
+        n = len(k)
+        prev = np.empty(n)
+        prev[1:] = v[:-1]
+        prev[0] = cur_last if (cur_key is not None and k[0] == cur_key) else np.nan
+        new_key = np.empty(n, dtype=bool)
+        new_key[1:] = k[1:] != k[:-1]
+        new_key[0] = not (cur_key is not None and k[0] == cur_key)
+        prev[1:][new_key[1:]] = np.nan
+        # Exclusive running max per key: group ids from key changes, cummax per group.
+        grp = np.cumsum(new_key)
+        filled = np.where(np.isnan(v), _NONE, v)
+        inc = pd.Series(filled).groupby(grp).cummax().to_numpy()
+        excl = np.empty(n)
+        excl[1:] = inc[:-1]
+        excl[0] = _NONE
+        excl[1:][new_key[1:]] = _NONE
+        if not new_key[0]:
+            carried = _NONE if np.isnan(cur_max) else cur_max
+            first_grp = grp == grp[0]
+            excl[first_grp] = np.maximum(excl[first_grp], carried)
+            excl[0] = carried
+        out = pdf.copy()
+        out["prev_val"] = prev
+        out["max_prior"] = np.where(excl == _NONE, np.nan, excl)
+        tail_max = inc[-1]
+        if not new_key[0] and grp[-1] == grp[0]:
+            tail_max = max(tail_max, _NONE if np.isnan(cur_max) else cur_max)
+        cur_key, cur_last = k[-1], v[-1]
+        cur_max = np.nan if tail_max == _NONE else tail_max
+        yield out
+
+
+def previous_and_running_max(df: DataFrame, key: str, order: list[Column], value: str) -> DataFrame:
+    """Add ``prev_val`` (``value`` of the previous row of the key, in ``order``) and
+    ``max_prior`` (greatest non-NULL ``value`` among all earlier rows of the key).
+
+    ``value`` must be numeric (doubles are exact for day numbers); ``order`` must
+    make the order total for the results to be deterministic.
+    """
+    spark = df.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordered = df.repartitionByRange(n, F.col(key), *order).sortWithinPartitions(F.col(key), *order).checkpoint()
+
+    sum_schema = T.StructType(
+        [
+            T.StructField("pid", T.IntegerType()),
+            T.StructField("first_key", df.schema[key].dataType),
+            T.StructField("last_key", df.schema[key].dataType),
+            T.StructField("last_val", T.DoubleType()),
+            T.StructField("last_max", T.DoubleType()),
+        ]
+    )
+    summaries = ordered.mapInPandas(lambda it: _summaries(it, key, value), sum_schema)
+    w = Window.orderBy("pid")
+    run_max = F.max("last_max").over(Window.partitionBy("last_key").orderBy("pid"))
+    carried = (
+        summaries.select("*", run_max.alias("run_max"))
+        .select(
+            "pid",
+            "first_key",
+            F.lag("last_key").over(w).alias("c_key"),
+            F.lag("last_val").over(w).alias("c_last"),
+            F.lag("run_max").over(w).alias("c_max"),
+        )
+        .filter(F.col("c_key") == F.col("first_key"))
+    )
+    # One row per partition: a bounded side input for the scan.
+    carry = {r.pid: (r.c_key, np.nan if r.c_last is None else r.c_last, np.nan if r.c_max is None else r.c_max) for r in carried.collect()}
+
+    out_schema = T.StructType(
+        df.schema.fields + [T.StructField("prev_val", T.DoubleType()), T.StructField("max_prior", T.DoubleType())]
+    )
+    return ordered.mapInPandas(lambda it: _scan(it, key, value, carry), out_schema)

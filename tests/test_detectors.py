@@ -288,3 +288,38 @@ def test_insurance_and_phones(spark):
     assert sorted(x.case_id for x in d.degenerate_phone(_b(spark, ph)).collect()) == ["B", "T"]
     seq = [_case(case_id=p, patient_id=i, phone_preferred=p) for i, p in enumerate(["1234567890", "0123456789", "3456789012", "0987654321", "1234567891", "123456789"])]
     assert sorted(x.case_id for x in d.sequential_phone(_b(spark, seq)).collect()) == ["0123456789", "0987654321", "1234567890", "3456789012"]
+
+
+def test_eligibility_scan_across_partitions(spark):
+    """One patient holding most rows, split over many partitions, against a plain-Python scan."""
+    import random
+
+    rnd = random.Random(5)
+    rows = []
+    for i in range(3000):
+        pid = 1 if i < 2000 else rnd.randint(2, 40)
+        start = dt.date(2020, 1, 1) + dt.timedelta(days=rnd.randint(0, 1500))
+        end = None if rnd.random() < 0.1 else start + dt.timedelta(days=rnd.randint(-30, 400))
+        rows.append(_case(case_id=f"C{rnd.randint(0, 999):04d}", patient_id=pid, eligibility_start_date=start, eligibility_end_date=end))
+    rows += rows[:50]  # repeated rows
+    b = _b(spark, rows)
+    got_prev = Counter(tuple(r) for r in d.overlapping_eligibility(b).collect())
+    got_any = Counter(tuple(r) for r in d.eligibility_overlap_any(b).collect())
+    by_patient = {}
+    for r in rows:
+        by_patient.setdefault(r.patient_id, []).append(r)
+    exp_prev, exp_any = Counter(), Counter()
+    big = dt.date(9999, 12, 31)
+    for pid, rs in by_patient.items():
+        rs = sorted(rs, key=lambda r: (r.eligibility_start_date, r.case_id, r.eligibility_end_date or big, r.eligibility_end_date is None))
+        prior_max = None
+        for i, r in enumerate(rs):
+            prev = rs[i - 1].eligibility_end_date if i else None
+            if prev is not None and r.eligibility_start_date <= prev:
+                exp_prev[(pid, r.case_id, r.eligibility_start_date, prev)] += 1
+            if prior_max is not None and r.eligibility_start_date <= prior_max:
+                exp_any[(pid, r.case_id, r.eligibility_start_date, prior_max)] += 1
+            if r.eligibility_end_date is not None:
+                prior_max = r.eligibility_end_date if prior_max is None else max(prior_max, r.eligibility_end_date)
+    assert got_prev == exp_prev and got_any == exp_any
+    assert sum(got_prev.values()) > 0
