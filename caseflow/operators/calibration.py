@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -78,10 +79,14 @@ def flag_feature_matrix(flags: DataFrame, b: DataFrame, rule_ids: list[str]) ->
 
 
 def _estimator(kind: str, seed: int):
+    # Few positive labels and 0/1 features: both models are strongly regularized.
     if kind == "logistic":
-        return LogisticRegression(featuresCol="features", labelCol="y", regParam=0.01, maxIter=100)
+        return LogisticRegression(featuresCol="features", labelCol="y", regParam=0.2, maxIter=100)
     if kind == "boosted_trees":
-        return GBTClassifier(featuresCol="features", labelCol="y", maxIter=30, maxDepth=3, seed=seed)
+        return GBTClassifier(
+            featuresCol="features", labelCol="y", maxIter=60, maxDepth=3, stepSize=0.03,
+            minInstancesPerNode=20, subsamplingRate=0.8, seed=seed,
+        )
     raise ValueError(f"unknown model kind {kind!r}; use 'logistic' or 'boosted_trees'")
 
 
@@ -106,3 +111,22 @@ def score_cases(model: PipelineModel, features: DataFrame, outcomes: DataFrame)
         F.col("y").isNotNull().alias("labelled"),
         vector_to_array("probability")[1].cast("double").alias("probability"),
     )
+
+
+def cross_validated_auc(features: DataFrame, outcomes: DataFrame, feature_cols: list[str], kind: str = "logistic", folds: int = 5) -> float:
+    """Area under the ROC curve of out-of-fold predictions over the labelled cases.
+
+    Folds are a hash of ``case_id``, so the back-test is repeatable; every case
+    is scored by a model that never saw it.
+    """
+    lab = labelled_features(features, outcomes).filter(F.col("y").isNotNull())
+    lab = lab.withColumn("_fold", F.pmod(F.xxhash64("case_id"), F.lit(folds))).checkpoint()
+    preds = None
+    for k in range(folds):
+        train = lab.filter(F.col("_fold") != k).drop("y", "_fold")
+        model = fit_risk_model(train, outcomes, feature_cols, kind)
+        scored = model.transform(lab.filter(F.col("_fold") == k).drop("y", "_fold").join(lab.select("case_id", "y"), "case_id"))
+        part = scored.select("y", "probability")
+        preds = part if preds is None else preds.unionByName(part)
+    evaluator = BinaryClassificationEvaluator(labelCol="y", rawPredictionCol="probability", metricName="areaUnderROC")
+    return float(evaluator.evaluate(preds))

@@ -128,3 +128,18 @@ def test_feature_matrix_and_model(spark):
     rows = scored.collect()
     assert len(rows) == fm.count()
     assert all(0.0 <= r.probability <= 1.0 for r in rows)
+
+
+@pytest.mark.parametrize("kind", ["logistic", "boosted_trees"])
+def test_model_back_test_quality(spark, kind):
+    root = tables_dir("sf0.01")
+    b = d.base_active(tables.case_extract(spark, root))
+    flags = sc.case_flags(b, tables.zip_state(spark, root), sc.rule_config(spark), RUN).checkpoint()
+    rules = [r for r, p, _ in sc.DEFAULT_RULES if p > 0]
+    fm = cal.flag_feature_matrix(flags, b, rules).checkpoint()
+    outcomes = tables.case_outcomes(spark, root)
+    labels = cal.latest_labels(outcomes).join(fm.select("case_id"), "case_id")
+    counts = {r.label: r["count"] for r in labels.groupBy("label").count().collect()}
+    assert counts.get(True, 0) >= 50 and counts.get(False, 0) >= 50
+    auc = cal.cross_validated_auc(fm, outcomes, [cal.feature_column(r) for r in rules], kind)
+    assert auc >= 0.65, auc
