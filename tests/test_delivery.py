@@ -18,7 +18,7 @@ def clean(name: str) -> str:
 
 
 def split_record(text: str) -> list[str]:
-    """Reference tokenizer: a field starting with a quote runs to its closing quote."""
+    """Plain-Python tokenizer: a field starting with a quote runs to its closing quote."""
     out, i, n = [], 0, len(text)
     while True:
         if i < n and text[i] == '"':
@@ -54,7 +54,7 @@ def split_record(text: str) -> list[str]:
     return out
 
 
-def reference_parse(rows):
+def python_parse(rows):
     """Parse whole files in plain Python: (records, counts) keyed by file."""
     files = defaultdict(list)
     for r in rows:
@@ -87,9 +87,9 @@ def reference_parse(rows):
 
 
 @pytest.mark.parametrize("name", SETS)
-def test_parse_matches_reference(spark, name):
+def test_parse_matches_python_parser(spark, name):
     lines = tables.delivery_lines(spark, tables_dir(name))
-    exp_records, exp_counts = reference_parse(lines.collect())
+    exp_records, exp_counts = python_parse(lines.collect())
     good, bad = dv.parse_records(lines, block_lines=7)
     got = {(r.file_name, r.record_no): tuple(r[c] for c in dv.RECORD_FIELDS) for r in good.collect()}
     assert got == exp_records

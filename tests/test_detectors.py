@@ -61,7 +61,7 @@ def test_detectors_match_sql(spark, name):
             raise AssertionError(f"{job}: {e}") from e
 
 
-# --- brute-force references for the pair and rank rules --------------------
+# --- brute-force versions of the pair and rank rules --------------------
 
 _CODES = {c: k for k, letters in {"1": "BFPV", "2": "CGJKQSXZ", "3": "DT", "4": "L", "5": "MN", "6": "R"}.items() for c in letters}
 
@@ -101,7 +101,7 @@ def _trigrams(n: str) -> set[str]:
     return {s[i : i + 3] for i in range(len(s) - 2)}
 
 
-def test_soundex_reference_agrees_with_spark(spark):
+def test_python_soundex_agrees_with_spark(spark):
     names = ["ASHCRAFT", "SMITH", "SMYTH", "TYMCZAK", "PFISTER", "O'BRIEN", "1ABC", "", "ÉMILE", "LEE-HW"]
     got = spark.createDataFrame([(n,) for n in names], "n string").selectExpr("n", "soundex(n) s").collect()
     assert {r.n: r.s for r in got} == {n: soundex(n) for n in names}
