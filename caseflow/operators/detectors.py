@@ -32,7 +32,8 @@ FALLING_DIGITS = "98765432109876543210"
 
 def base_active(cases: DataFrame) -> DataFrame:
     """Current versions: ``is_latest`` true or NULL. ``qc_passed`` is not filtered."""
-    return cases.filter(F.coalesce(F.col("is_latest"), F.lit(True)))
+    # Written as IS NULL OR = true (not coalesce) so the predicate reaches the Parquet scan.
+    return cases.filter(F.col("is_latest").isNull() | (F.col("is_latest") == F.lit(True)))
 
 
 def normalize_contacts(b: DataFrame) -> DataFrame:
@@ -414,7 +415,8 @@ def prescriber_concentration(b: DataFrame, floor: int = 50, top: float = 0.99) -
     window over all prescribers: the histogram has at most sqrt(2 * rows)
     distinct values, so its running sum is tiny, and it joins back on the count.
     """
-    vol = _npi_volumes(b)
+    # One row per NPI, used twice below: checkpointed so the case scan runs once.
+    vol = _npi_volumes(b).checkpoint()
     hist = vol.groupBy("cases").agg(F.count(F.lit(1)).alias("k"))
     w = Window.orderBy("cases").rowsBetween(Window.unboundedPreceding, -1)
     ranks = hist.select(
