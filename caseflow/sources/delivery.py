@@ -283,3 +283,35 @@ def read_delivery_files(spark, path: str, schema_fields: list[str] | None = None
         .csv(path)
         .withColumn("file_name", F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1))
     )
+
+
+def clean_column_name(name: str) -> str:
+    """Python form of :func:`clean_name`, for header names read on the driver."""
+    import re
+
+    return re.sub(r"^_+|_+$", "", re.sub(r"[^a-z0-9]+", "_", name.lower()))
+
+
+def standardize_delivery(spark, path: str, encoding: str = "UTF-8") -> DataFrame:
+    """Read delivered .tsv files in any supported encoding as text columns under cleaned names.
+
+    Spark's CSV reader decodes the bytes (``encoding``, e.g. ISO-8859-1 or UTF-16),
+    so the result is UTF-8 text; every column stays a string (nothing is
+    inferred). Display names are cleaned to snake case; two names that clean to
+    the same column are rejected. Empty unquoted fields are NULL.
+    """
+    raw = (
+        spark.read.option("sep", "\t")
+        .option("header", True)
+        .option("inferSchema", False)
+        .option("encoding", encoding)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("multiLine", True)
+        .csv(path)
+    )
+    names = [clean_column_name(c) for c in raw.columns]
+    dupes = sorted({n for n in names if names.count(n) > 1})
+    if dupes:
+        raise ValueError(f"header names collide after cleaning: {dupes}")
+    return raw.toDF(*names)

@@ -156,3 +156,31 @@ def test_vendor_upsert_brute_force(spark, name):
             first[k] = r
     got = {(r.vendor, r.call_date): (r.id, r.outbound_calls, r.load_time) for r in vc.upsert_vendor_calls(None, tables.vendor_calls(spark, tables_dir(name))).collect()}
     assert got == {k: (first[k].id, best[k].outbound_calls, best[k].load_time) for k in best}
+
+
+def test_archive_retired(spark):
+    fact = spark.createDataFrame(
+        [("A", "05060001", "Closed"), ("B", "05060001", "Open"), ("C", "05060001", "Closed")],
+        "case_id string, batch_id string, case_sub_status string",
+    )
+    full = fact
+    for c in ld.HISTORY_COLUMNS:
+        if c not in full.columns and c not in ("archived_batch_id", "archive_reason"):
+            full = full.withColumn(c, F.lit(None).cast("string"))
+    delivered = spark.createDataFrame([("A",)], "case_id string")
+    kept, rows = ld.archive_retired(full, delivered, F.col("case_sub_status") == "Closed", "05130001")
+    assert sorted(r.case_id for r in kept.collect()) == ["A", "B"]
+    got = [(r.case_id, r.archive_reason, r.archived_batch_id, r.is_latest) for r in rows.collect()]
+    assert got == [("C", "retired", "05130001", False)]
+
+
+def test_standardize_delivery_encoding(spark, scratch):
+    # A made-up delivery file for the test, in Latin-1 with an accented name.
+    text = "Case ID\tLName\tAddr 1\nC1\tRenée\t\"1 \"\"Big\"\" Rd\"\nC2\t\t2 Main St\n"
+    path = f"{scratch}/d.tsv"
+    with open(path, "wb") as f:
+        f.write(text.encode("latin-1"))
+    df = dv.standardize_delivery(spark, path, encoding="ISO-8859-1")
+    assert df.columns == ["case_id", "lname", "addr_1"]
+    rows = sorted(map(tuple, df.collect()))
+    assert rows == [("C1", "Renée", '1 "Big" Rd'), ("C2", None, "2 Main St")]
