@@ -117,28 +117,29 @@ def assemble_records(lines: DataFrame, block_lines: int = 4096) -> DataFrame:
         (F.sum("q") % 2).alias("bp"),
         F.max("c0").alias("s0"),
         F.max("c1").alias("s1"),
+        F.max("line_no").alias("blk_last"),
     )
     prior = Window.partitionBy("file_name").orderBy("blk").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("inc", F.coalesce(F.sum("bp").over(prior), F.lit(0)) % 2)
     blocks = blocks.withColumn("starts", F.when(F.col("inc") == 0, F.col("s0")).otherwise(F.col("s1")))
-    blocks = blocks.withColumn("offset", F.coalesce(F.sum("starts").over(prior), F.lit(0))).select(
-        "file_name", "blk", "inc", "offset"
+    blocks = blocks.withColumn("offset", F.coalesce(F.sum("starts").over(prior), F.lit(0)))
+    blocks = blocks.withColumn("last_line", F.max("blk_last").over(Window.partitionBy("file_name"))).select(
+        "file_name", "blk", "inc", "offset", "last_line"
     )
 
     j = ln.join(blocks, ["file_name", "blk"])
     starts_here = (F.col("p_local") + F.col("inc")) % 2 == 0
     idx = F.col("offset") + F.when(F.col("inc") == 0, F.col("c0")).otherwise(F.col("c1"))
-    per_line = j.select("file_name", "line_no", "line", starts_here.alias("starts"), idx.alias("record_idx"))
-    last = per_line.groupBy("file_name").agg(F.max("line_no").alias("last_line"))
+    per_line = j.select("file_name", "line_no", "line", "last_line", starts_here.alias("starts"), idx.alias("record_idx"))
     return (
         per_line.groupBy("file_name", "record_idx")
         .agg(
             F.min("line_no").alias("first_line"),
             F.max("line_no").alias("end_line"),
+            F.max("last_line").alias("last_line"),
             F.count(F.lit(1)).alias("n_lines"),
             F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("parts"),
         )
-        .join(last, "file_name")
         .select(
             "file_name",
             "record_idx",
@@ -168,6 +169,10 @@ def tokenize_records(records: DataFrame) -> DataFrame:
         F.col("tokens").alias("header_tokens"),
         F.transform("tokens", lambda t: clean_name(_unquote_expr(t))).alias("header_names"),
     )
+    # Position of each declared field in the file's header (0 when absent), once per file.
+    headers = headers.withColumn(
+        "positions", F.array(*[F.array_position("header_names", F.lit(f)).cast("int") for f in RECORD_FIELDS])
+    )
     return toks.join(headers, "file_name", "left")
 
 
@@ -191,15 +196,26 @@ def classify_records(records: DataFrame) -> DataFrame:
         "first_line",
         "tokens",
         "header_names",
+        "positions",
         F.size("tokens").alias("field_count"),
         F.size("header_tokens").alias("header_field_count"),
         reason.alias("reason"),
     )
 
 
-def _field(name: str) -> Column:
-    pos = F.array_position(F.col("header_names"), F.lit(name))
-    return F.when(pos > 0, _unquote_expr(F.element_at(F.col("tokens"), pos.cast("int")))).cast("string")
+def _fields() -> list[Column]:
+    """The declared fields of a record, picked by header position from its unquoted values.
+
+    Values are unquoted once per record (one ``transform``), and positions come
+    from the header, so each field is a plain array lookup; this keeps the
+    projection small enough for whole-stage code generation.
+    """
+    vals = F.col("vals")
+    out = []
+    for i, f in enumerate(RECORD_FIELDS):
+        pos = F.col("positions").getItem(i)
+        out.append(F.when(pos > 0, F.try_element_at(vals, pos)).cast("string").alias(f))
+    return out
 
 
 def parse_records(lines: DataFrame, block_lines: int = 4096) -> tuple[DataFrame, DataFrame]:
@@ -209,8 +225,10 @@ def parse_records(lines: DataFrame, block_lines: int = 4096) -> tuple[DataFrame,
     record values.
     """
     c = classify_records(assemble_records(lines, block_lines))
-    good = c.filter(F.col("reason").isNull()).select(
-        "file_name", "batch_id", "delivery_date", "record_no", *[_field(f).alias(f) for f in RECORD_FIELDS]
+    good = (
+        c.filter(F.col("reason").isNull())
+        .withColumn("vals", F.transform("tokens", _unquote_expr))
+        .select("file_name", "batch_id", "delivery_date", "record_no", *_fields())
     )
     bad = c.filter(F.col("reason").isNotNull()).select(
         "file_name", "batch_id", "record_no", "first_line", "reason", "field_count", "header_field_count"
