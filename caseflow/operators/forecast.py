@@ -19,19 +19,6 @@ from caseflow.functions.normalize import keyed
 GRAIN = ["month_start", "drug", "vendor"]
 ERROR_STATUS = "Case Created in Error"
 
-REPORT_COLUMNS = [
-    "month_start",
-    "month_label",
-    "drug",
-    "vendor",
-    "published_quarter",
-    "actual_application",
-    "forecasted_application",
-    "actual_enrollment",
-    "forecasted_enrollment",
-]
-
-
 def valid_case() -> Column:
     return F.coalesce(F.col("case_sub_status"), F.lit("")) != F.lit(ERROR_STATUS)
 

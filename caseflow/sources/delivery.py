@@ -280,29 +280,6 @@ def staged_records(records: DataFrame, file_names: DataFrame) -> DataFrame:
     return records.join(resent, "file_name", "left_anti")
 
 
-def read_delivery_files(spark, path: str, schema_fields: list[str] | None = None) -> DataFrame:
-    """Read raw delivered .tsv files directly with Spark's CSV reader (declared all-text schema).
-
-    For files on a shared filesystem rather than as line tables. ``multiLine``
-    lets quoted fields hold newlines; the header is skipped and its names are
-    replaced by the declared cleaned names.
-    """
-    fields = schema_fields or RECORD_FIELDS
-    schema = T.StructType([T.StructField(f, T.StringType()) for f in fields])
-    return (
-        spark.read.schema(schema)
-        .option("sep", "\t")
-        .option("header", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", True)
-        .option("mode", "PERMISSIVE")
-        .option("encoding", "UTF-8")
-        .csv(path)
-        .withColumn("file_name", F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1))
-    )
-
-
 def clean_column_name(name: str) -> str:
     """Python form of :func:`clean_name`, for header names read on the driver."""
     import re
