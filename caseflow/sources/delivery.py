@@ -58,9 +58,10 @@ RECORD_SCHEMA = T.StructType(
     + [T.StructField(f, T.StringType()) for f in RECORD_FIELDS]
 )
 
-# One field: a quoted value (doubled inner quotes, may hold tabs and newlines)
-# ending at a tab or the end of the record, or else any run of non-tabs.
-_FIELD = r'(?:^|\t)("(?:[^"]|"")*+"(?=\t|\z)|[^\t]*+)'
+# One field after its tab: a quoted value (doubled inner quotes, may hold tabs
+# and newlines) ending at a tab or the end of the record, or else any run of
+# non-tabs. Records are matched with a tab in front, so no match is empty.
+_FIELD = r'\t("(?:[^"]|"")*+"(?=\t|\z)|[^\t]*+)'
 _QUOTED = r'^"(?:[^"]|"")*+"\z'
 _NAME_TOKENS = r"_([0-9]{8})_([0-9]{8})(?=[_.]|\z)"
 RESEND_SUFFIX = "_resend"
@@ -153,7 +154,7 @@ def assemble_records(lines: DataFrame, block_lines: int = 4096) -> DataFrame:
 
 def split_fields(text: Column) -> Column:
     """Raw tokens of a record: quoted tokens keep their quotes."""
-    return F.regexp_extract_all(text, F.lit(_FIELD), 1)
+    return F.regexp_extract_all(F.concat(F.lit("\t"), text), F.lit(_FIELD), 1)
 
 
 def _unquote_expr(token: Column) -> Column:

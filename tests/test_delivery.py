@@ -126,3 +126,12 @@ def test_quoted_fields(spark):
     assert sorted((r.record_no, r.reason) for r in bad.collect()) == [(2, "wrong_field_count"), (3, "repeated_header")]
     c = dv.source_record_count(lines).first()
     assert (c.reference_count, c.line_count, c.record_count) == (6, 5, 4)
+
+
+def test_empty_first_field(spark):
+    # Made-up delivery lines for the test: the first field of a record is empty.
+    name = "d_x_HUB-A_20260505_05060001_p000.tsv"
+    rows = [(name, 1, "Case ID\tAddr1\tDrug"), (name, 2, "\t\t"), (name, 3, "\t1 Main St\tX"), (name, 4, "")]
+    good, bad = dv.parse_records(spark.createDataFrame(rows, tables.DELIVERY_LINES))
+    assert sorted((r.record_no, r.case_id, r.addr1, r.drug) for r in good.collect()) == [(1, None, None, None), (2, None, "1 Main St", "X")]
+    assert bad.count() == 0
