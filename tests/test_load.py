@@ -184,3 +184,18 @@ def test_standardize_delivery_encoding(spark, scratch):
     assert df.columns == ["case_id", "lname", "addr_1"]
     rows = sorted(map(tuple, df.collect()))
     assert rows == [("C1", "Renée", '1 "Big" Rd'), ("C2", None, "2 Main St")]
+
+
+def test_resume_picks_up_a_late_resend(spark, scratch):
+    b1 = _file("case_delivery_HUB-A_20260505_05060001_p000.tsv", [["A", "1", "HUB-A", "X", "2026-05-01 10:00:00", "2026-05-02", "2027-05-01"]])
+    b2 = _file(
+        "case_delivery_HUB-A_20260512_05130001_p000.tsv",
+        [["A", "1", "HUB-A", "Y", "2026-05-08 10:00:00", "2026-05-09", "2027-05-08"], ["C", "3", "HUB-A", "Y", "2026-05-08 10:00:00", "2026-05-09", "2027-05-08"]],
+    )
+    b2r = _file("case_delivery_HUB-A_20260512_05130001_p000_resend.tsv", [["A", "1", "HUB-A", "Z", "2026-05-08 10:00:00", "2026-05-09", "2027-05-08"]])
+    loader = DeliveryLoad(spark, f"{scratch}/a", _rules(spark))
+    loader.run(_lines(spark, [b1, b2]))
+    got = loader.run(_lines(spark, [b1, b2, b2r]))
+    fresh = DeliveryLoad(spark, f"{scratch}/b", _rules(spark)).run(_lines(spark, [b1, b2, b2r]))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, fresh.collect()))
+    assert {r.case_id: r.drug for r in got.collect()} == {"A": "Z"}
