@@ -248,21 +248,25 @@ def _trigrams(n: Column) -> Column:
     )
 
 
-def similar_name_pairs(b: DataFrame, threshold: float = 0.3) -> DataFrame:
-    """Pairs of different patients with the same birth date and trigram Jaccard >= threshold.
-
-    Exact set-similarity join with prefix filtering: trigrams are ordered by
-    global frequency (rarest first) and each name indexes only its first
-    ``|t| - ceil(threshold * |t|) + 1`` trigrams. Any pair reaching the threshold
-    shares at least one indexed trigram, so joining on (dob, trigram) over the
-    prefixes finds every answer without comparing all pairs of a birth-date
-    block. Candidates are then verified on the full trigram sets.
+def trigram_similarity_pairs(b: DataFrame, text: Column, block: str, threshold: float = 0.3) -> DataFrame:
+    """Pairs of rows of different patients in the same ``block`` whose ``text`` trigram sets
+    have Jaccard similarity >= ``threshold``.
+
+    ``text`` is the already-normalized value (a name, an address key); rows with
+    a NULL block or text are skipped. Exact set-similarity join with prefix
+    filtering: trigrams are ordered by global frequency (rarest first) and each
+    value indexes only its first ``|t| - ceil(threshold * |t|) + 1`` trigrams.
+    Any pair reaching the threshold shares at least one indexed trigram, so
+    joining on (block, trigram) over the prefixes finds every answer without
+    comparing all pairs of a block. Candidates are verified on the full sets.
+    Returns case_id, matched_case_id, the block, text, matched_text, similarity;
+    repeated rows repeat pairs.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be in (0, 1]")
     p = _with_multiplicity(
-        b.filter(F.col("dob").isNotNull() & F.col("lname").isNotNull()).select(
-            "case_id", "patient_id", "dob", F.lower(F.trim(F.col("lname"))).alias("n")
+        b.select("case_id", "patient_id", F.col(block).alias("dob"), text.alias("n")).filter(
+            F.col("dob").isNotNull() & F.col("n").isNotNull()
         ),
         ["case_id", "patient_id", "dob", "n"],
     ).withColumn("t", _trigrams(F.col("n")))
@@ -298,9 +302,9 @@ def similar_name_pairs(b: DataFrame, threshold: float = 0.3) -> DataFrame:
     verified = cand.select(
         F.col("case_id_a").alias("case_id"),
         F.col("case_id_b").alias("matched_case_id"),
-        F.col("dob_a").alias("dob"),
-        F.col("n_a").alias("lname"),
-        F.col("n_b").alias("matched_lname"),
+        F.col("dob_a").alias(block),
+        F.col("n_a").alias("text"),
+        F.col("n_b").alias("matched_text"),
         sim.cast("double").alias("similarity"),
         "mult_a",
         "mult_b",
@@ -308,6 +312,22 @@ def similar_name_pairs(b: DataFrame, threshold: float = 0.3) -> DataFrame:
     return _repeat_pairs(verified)
 
 
+def similar_name_pairs(b: DataFrame, threshold: float = 0.3) -> DataFrame:
+    """Pairs of different patients with the same birth date and similar surnames by trigram overlap.
+
+    Surnames are trimmed and lower-cased; characters are Unicode code points.
+    """
+    pairs = trigram_similarity_pairs(b, F.lower(F.trim(F.col("lname"))), "dob", threshold)
+    return pairs.select(
+        "case_id",
+        "matched_case_id",
+        "dob",
+        F.col("text").alias("lname"),
+        F.col("matched_text").alias("matched_lname"),
+        "similarity",
+    )
+
+
 # ---------------------------------------------------------------------------
 # Financial rules (R-120, R-121, R-122)
 # ---------------------------------------------------------------------------

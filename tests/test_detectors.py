@@ -323,3 +323,17 @@ def test_eligibility_scan_across_partitions(spark):
                 prior_max = r.eligibility_end_date if prior_max is None else max(prior_max, r.eligibility_end_date)
     assert got_prev == exp_prev and got_any == exp_any
     assert sum(got_prev.values()) > 0
+
+
+def test_trigram_pairs_on_addresses(spark):
+    rows = [
+        _case(case_id="A", patient_id=1, addr_zip="10001", addr1="12 Main Street"),
+        _case(case_id="B", patient_id=2, addr_zip="10001", addr1="12 MAIN ST."),
+        _case(case_id="C", patient_id=3, addr_zip="10001", addr1="99 Oak Avenue"),
+        _case(case_id="D", patient_id=4, addr_zip="20002", addr1="12 Main Street"),
+    ]
+    from caseflow.functions.normalize import alnum_upper
+
+    pairs = d.trigram_similarity_pairs(_b(spark, rows), alnum_upper("addr1"), "addr_zip", 0.5).collect()
+    assert [(r.case_id, r.matched_case_id, r.addr_zip) for r in pairs] == [("A", "B", "10001")]
+    assert pairs[0].text == "12MAINSTREET" and pairs[0].matched_text == "12MAINST"
