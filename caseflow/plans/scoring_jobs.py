@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from caseflow.operators import calibration as cal
@@ -33,11 +34,16 @@ def write_flags(
 ) -> DataFrame:
     """Run every active detector once over the current cases and replace the flag table."""
     wh = _warehouse(spark, root, warehouse)
-    b = d.base_active(tables.case_extract(spark, root))
-    cfg = config if config is not None else sc.rule_config(spark)
-    flags = sc.case_flags(b, tables.zip_state(spark, root), cfg, scored_at or _now())
-    path = f"{wh}/case_flags"
-    flags.write.mode("overwrite").parquet(path)
+    # Current versions are selected once and shared by every detector branch of
+    # the flag job (columnar cache, spilling to disk; rebuilt from lineage if lost).
+    b = d.base_active(tables.case_extract(spark, root)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        cfg = config if config is not None else sc.rule_config(spark)
+        flags = sc.case_flags(b, tables.zip_state(spark, root), cfg, scored_at or _now())
+        path = f"{wh}/case_flags"
+        flags.write.mode("overwrite").parquet(path)
+    finally:
+        b.unpersist()
     return spark.read.schema(sc.FLAG_SCHEMA).parquet(path)
 
 
