@@ -197,6 +197,7 @@ def test_approx_rank_within_tolerance(spark, name):
 
 
 def _case(**kw):
+    """A made-up case row for the test; unset columns are NULL."""
     base = {f.name: None for f in tables.CASE_EXTRACT.fields}
     base.update(kw)
     return Row(**base)

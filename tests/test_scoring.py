@@ -93,6 +93,7 @@ def test_evidence_keeps_nulls(spark):
 
 
 def test_precision_and_reweight(spark):
+    # Made-up flags and investigator reviews for the test.
     flags = _flags(spark, [("A", "R-100", 25), ("B", "R-100", 25), ("C", "R-200", 15), ("D", "R-300", 10)])
     outcomes = spark.createDataFrame(
         [
