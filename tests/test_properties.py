@@ -63,3 +63,42 @@ def test_plans_stay_in_the_jvm_and_push_filters(spark):
     assert "PushedFilters: [Or(IsNull(is_latest),EqualTo(is_latest,true))" in current
     year = _plan(forecast_report.control_distinct_cases(spark, root))
     assert "GreaterThanOrEqual(file_receipt_date_time" in year
+
+
+_call = st.tuples(
+    st.integers(1, 6),
+    st.sampled_from(["V1", "V1 ", " V2"]),
+    st.integers(0, 2),
+    st.integers(0, 3),
+    st.one_of(st.none(), st.integers(0, 50)),
+)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(_call, min_size=1, max_size=12), cut=st.integers(0, 12))
+def test_vendor_merge_is_order_free(spark, rows, cut):
+    """Merging loads in two parts, in either order, equals one merge of everything."""
+    import datetime as dt
+
+    from caseflow.operators import vendor_calls as vc
+
+    def row(r):
+        # Made-up call-center loads for the test; rows with one id are copies.
+        i, vendor, day, hour, calls = r
+        base = dt.datetime(2026, 1, 2, tzinfo=dt.timezone.utc)
+        return (i, vendor, dt.date(2026, 1, 1 + day), calls, 1, 1.0, 1.0, 1.0, 1.0, base + dt.timedelta(hours=hour))
+
+    by_id = {}
+    for r in rows:
+        by_id.setdefault(r[0], row(r))
+    data = list(by_id.values())
+    data = data + data[:2]
+    first, second = data[:cut], data[cut:]
+
+    def df(xs):
+        return spark.createDataFrame(xs, tables.VENDOR_CALLS)
+
+    whole = sorted(map(tuple, vc.upsert_vendor_calls(None, df(data)).collect()))
+    ab = sorted(map(tuple, vc.merge_calls(vc.merge_calls(None, df(first)), df(second)).select(*vc.OUTPUT).collect())) if first and second else whole
+    ba = sorted(map(tuple, vc.merge_calls(vc.merge_calls(None, df(second)), df(first)).select(*vc.OUTPUT).collect())) if first and second else whole
+    assert ab == whole == ba
