@@ -105,9 +105,14 @@ def _with_multiplicity(df: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def _repeat_pairs(pairs: DataFrame) -> DataFrame:
-    """Emit each pair ``mult_a * mult_b`` times, so repeated rows repeat pairs."""
-    n = F.col("mult_a") * F.col("mult_b")
-    return pairs.withColumn("_rep", F.explode(F.sequence(F.lit(1), n.cast("int")))).drop("_rep", "mult_a", "mult_b")
+    """Emit each pair ``mult_a * mult_b`` times, so repeated rows repeat pairs.
+
+    Each side's copies are exploded separately, so no sequence is longer than
+    one group of copies.
+    """
+    a = pairs.withColumn("_ra", F.explode(F.sequence(F.lit(1), F.col("mult_a").cast("int"))))
+    b = a.withColumn("_rb", F.explode(F.sequence(F.lit(1), F.col("mult_b").cast("int"))))
+    return b.drop("_ra", "_rb", "mult_a", "mult_b")
 
 
 def _side(df: DataFrame, side: str) -> DataFrame:
