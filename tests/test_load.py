@@ -199,3 +199,12 @@ def test_resume_picks_up_a_late_resend(spark, scratch):
     fresh = DeliveryLoad(spark, f"{scratch}/b", _rules(spark)).run(_lines(spark, [b1, b2, b2r]))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, fresh.collect()))
     assert {r.case_id: r.drug for r in got.collect()} == {"A": "Z"}
+
+
+def test_standardize_rejects_colliding_names(spark, scratch):
+    # A made-up delivery file for the test whose two headers clean to one name.
+    path = f"{scratch}/d.tsv"
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("Case ID\tCase-ID\nC1\tC2\n")
+    with pytest.raises(ValueError, match="collide"):
+        dv.standardize_delivery(spark, path)
