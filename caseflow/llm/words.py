@@ -1,8 +1,8 @@
 """Vectorized word splitting over Arrow text columns.
 
-A word is a maximal run of bytes other than space, tab, line feed, vertical
-tab, form feed and carriage return, with A-Z lower-cased. Words are identified
-by 64-bit hashes that are the same on every machine; among ten billion distinct
+A word is a maximal run of bytes other than separators: by default space, tab,
+line feed, vertical tab, form feed and carriage return. A-Z are lower-cased
+unless a caller wants them as they are. Words are identified by 64-bit hashes that are the same on every machine; among ten billion distinct
 words fewer than three pairs are expected to share one.
 """
 
@@ -21,8 +21,10 @@ _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: Bytes between words: ASCII white space, or all of ASCII but letters and digits.
+SPACE = np.zeros(256, dtype=bool)
+SPACE[[9, 10, 11, 12, 13, 32]] = True
+PUNCTUATION = np.array([byte < 128 and not chr(byte).isalnum() for byte in range(256)])
 _powers = np.ones((2, 1), dtype=np.uint64)
 
 
@@ -86,15 +88,30 @@ def chunks(bounds: np.ndarray, limit: int = CHUNK_BYTES) -> Iterator[tuple[int,
         first = last
 
 
-def split_words(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[Words]:
+def span_hashes(text: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hash of each stretch of ``text``; equal bytes have equal hashes wherever they lie."""
+    power, inverse = _power_tables(len(text) + 1)
+    sums = np.zeros(len(text) + 1, dtype=np.uint64)
+    np.cumsum((text.astype(np.uint64) + np.uint64(1)) * power[: len(text)], out=sums[1:])
+    return mix((sums[end] - sums[start]) * inverse[start])
+
+
+def hash_words(words: str, separators: np.ndarray = SPACE) -> np.ndarray:
+    """Hashes of the words of one string."""
+    return np.concatenate([np.zeros(0, np.uint64), *(w.hashes for w in split_words(pa.array([words]), separators))])
+
+
+def split_words(
+    column: pa.Array, separators: np.ndarray = SPACE, lower: bool = True, limit: int = CHUNK_BYTES
+) -> Iterator[Words]:
     """Words of a text column, chunk by chunk."""
     data, bounds = text_buffers(column)
     for first, last in chunks(bounds, limit):
         low = int(bounds[first])
         raw = data[low : int(bounds[last])]
         starts_of_rows = bounds[first : last + 1] - low
-        text = _LOWER[raw]
-        solid = ~_SPACE[raw]
+        text = _LOWER[raw] if lower else raw
+        solid = ~separators[raw]
         begins, ends = solid.copy(), solid.copy()
         begins[1:] &= ~solid[:-1]
         ends[:-1] &= ~solid[1:]
@@ -103,10 +120,7 @@ def split_words(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[Words]:
         begins[inner] = solid[inner]
         ends[inner - 1] = solid[inner - 1]
         start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-        power, inverse = _power_tables(len(raw) + 1)
-        sums = np.zeros(len(raw) + 1, dtype=np.uint64)
-        np.cumsum((text.astype(np.uint64) + np.uint64(1)) * power[: len(raw)], out=sums[1:])
-        hashes = mix((sums[end] - sums[start]) * inverse[start])
+        hashes = span_hashes(text, start, end)
         row = np.searchsorted(starts_of_rows[1:], start, side="right")
         yield Words(first, last - first, hashes, row, start, end, text, starts_of_rows)
 
