@@ -8,7 +8,7 @@ words fewer than three pairs are expected to share one.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -88,12 +88,16 @@ def chunks(bounds: np.ndarray, limit: int = CHUNK_BYTES) -> Iterator[tuple[int,
         first = last
 
 
-def span_hashes(text: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """Hash of each stretch of ``text``; equal bytes have equal hashes wherever they lie."""
+def span_hasher(text: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """Function from bounds of stretches of ``text`` to their hashes; equal bytes have equal ones wherever they lie."""
     power, inverse = _power_tables(len(text) + 1)
     sums = np.zeros(len(text) + 1, dtype=np.uint64)
     np.cumsum((text.astype(np.uint64) + np.uint64(1)) * power[: len(text)], out=sums[1:])
-    return mix((sums[end] - sums[start]) * inverse[start])
+    return lambda start, end: mix((sums[end] - sums[start]) * inverse[start])
+
+
+def span_hashes(text: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    return span_hasher(text)(start, end)
 
 
 def hash_words(words: str, separators: np.ndarray = SPACE) -> np.ndarray:
