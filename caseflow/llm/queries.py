@@ -6,10 +6,10 @@ Every function takes the session and a folder of tables (``documents.parquet``,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from caseflow.llm import decontamination, licenses, packing, quality, resharding, secret_scan
+from caseflow.llm import decontamination, licenses, packing, quality, resharding, secret_scan, toxicity
 from caseflow.llm.storage import new_folder, saved
 
 
@@ -95,3 +95,20 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Benchmark items found in documents."""
     items = decontamination.question_and_answer(read(spark, sf_dir, "benchmark"))
     return decontamination.find_items(read(spark, sf_dir, "documents"), items)
+
+
+def toxicity_fold() -> Column:
+    """Remainder that sets apart the documents no label is learned from."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels of three quarters of them."""
+    documents = read(spark, sf_dir, "documents")
+    model = toxicity.learn(documents, read(spark, sf_dir, "labels"), toxicity_fold() != 2)
+    return toxicity.score(documents, model).select(
+        "doc_id",
+        (toxicity_fold() == 2).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"),
+    )
