@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from caseflow.llm import decontamination, licenses, packing, quality, resharding, secret_scan, toxicity
+from caseflow.llm import decontamination, language_model, licenses, packing, quality, resharding, secret_scan, toxicity
 from caseflow.llm.storage import new_folder, saved
 
 
@@ -112,3 +112,11 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
         "score",
         (F.col("score") >= 0.3).cast("int").alias("predicted"),
     )
+
+
+def text_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Language-model scores of every document, learned from four fifths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    scored = language_model.score_texts(read(spark, sf_dir, "documents"), ~held_out)
+    own = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    return scored.select("doc_id", (~F.col("training")).alias("held_out"), *own)
