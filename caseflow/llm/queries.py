@@ -9,7 +9,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from caseflow.llm import decontamination, language_model, licenses, packing, quality, resharding, secret_scan, toxicity
+from caseflow.llm import (
+    decontamination,
+    language_model,
+    licenses,
+    near_duplicates,
+    packing,
+    quality,
+    resharding,
+    secret_scan,
+    toxicity,
+)
 from caseflow.llm.storage import new_folder, saved
 
 
@@ -120,3 +130,8 @@ def text_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     scored = language_model.score_texts(read(spark, sf_dir, "documents"), ~held_out)
     own = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
     return scored.select("doc_id", (~F.col("training")).alias("held_out"), *own)
+
+
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Near-duplicate group of every document."""
+    return near_duplicates.group_near_duplicates(read(spark, sf_dir, "documents"))
