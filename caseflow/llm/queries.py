@@ -116,7 +116,8 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labels of three quarters of them."""
     documents = read(spark, sf_dir, "documents")
     model = toxicity.learn(documents, read(spark, sf_dir, "labels"), toxicity_fold() != 2)
-    return toxicity.score(documents, model).select(
+    score = toxicity.scorer(model)(F.col("text").cast("string"))
+    return documents.select("doc_id", score.alias("score")).select(
         "doc_id",
         (toxicity_fold() == 2).alias("held_out"),
         "score",

@@ -9,7 +9,7 @@ A linear classifier learned from these probabilities then scores every text.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -173,30 +173,31 @@ def fit(labels: np.ndarray, features: list[np.ndarray], weights: np.ndarray) ->
     return Model(names[chosen][by_name], weight[by_name], float(bias))
 
 
-def _score(model: Model):
-    """Task function: the probability of toxic of each text."""
+def scorer(model: Model) -> Callable[[Column | str], Column]:
+    """Function from a text column to the probability that its texts are toxic.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Null and empty texts get the probability of a text without known features.
+    """
+
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
         mask = np.uint64((1 << 22) - 1)
         slots = np.zeros(1 << 22, dtype=bool)
         slots[(model.features & mask).astype(np.int64)] = True
-        for batch in batches:
-            for words in split_words(batch.column(1), PUNCTUATION):
-                odds = np.full(words.n_rows, model.bias)
-                for rows, hashes in _features(words):
-                    maybe = slots[(hashes & mask).astype(np.int64)]
-                    rows, hashes = rows[maybe], hashes[maybe]
-                    at = np.searchsorted(model.features, hashes)
-                    at[at == len(model.features)] = 0
-                    known = model.features[at] == hashes if len(at) else np.zeros(0, bool)
-                    pairs = np.unique(rows[known] * len(model.features) + at[known])
-                    row, feature = np.divmod(pairs, max(len(model.features), 1))
-                    odds += np.bincount(row, model.weights[feature], minlength=words.n_rows)
-                ids = batch.column(0).slice(words.first_row, words.n_rows)
-                score = pa.array(1 / (1 + np.exp(-np.clip(odds, -30, 30))))
-                yield pa.RecordBatch.from_arrays([ids, score], names=["doc_id", "score"])
-
-    return run
+        odds = np.full(len(texts), model.bias)
+        for words in split_words(texts, PUNCTUATION):
+            for rows, hashes in _features(words):
+                maybe = slots[(hashes & mask).astype(np.int64)]
+                rows, hashes = rows[maybe], hashes[maybe]
+                at = np.searchsorted(model.features, hashes)
+                at[at == len(model.features)] = 0
+                known = model.features[at] == hashes if len(at) else np.zeros(0, bool)
+                pairs = np.unique(rows[known] * len(model.features) + at[known])
+                row, feature = np.divmod(pairs, max(len(model.features), 1))
+                np.add.at(odds, row + words.first_row, model.weights[feature])
+        return pa.array(1 / (1 + np.exp(-np.clip(odds, -30, 30))))
+
+    return score
 
 
 def learn(documents: DataFrame, labels: DataFrame, usable: Column | None = None) -> Model:
@@ -218,13 +219,3 @@ def learn(documents: DataFrame, labels: DataFrame, usable: Column | None = None)
     found = np.maximum(np.bincount(toxic, minlength=2), 1)
     weights = np.array([sizes.get(False, 0) / found[0], sizes.get(True, 0) / found[1]])[toxic]
     return fit(toxic, [np.frombuffer(row["features"], dtype=np.uint64) for row in rows], weights)
-
-
-def score(documents: DataFrame, model: Model) -> DataFrame:
-    """``documents`` (doc_id, text) to doc_id and score, the probability of toxic.
-
-    Null and empty texts get the score of a text without known features.
-    Repeated rows are all returned; other columns are ignored.
-    """
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return texts.mapInArrow(_score(model), "doc_id long, score double")
