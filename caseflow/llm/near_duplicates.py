@@ -33,8 +33,6 @@ SIMILARITY = 80
 #: Longest prefix extension, and the cost of verifying a candidate in looked-up shingles.
 MOST_MATCHES = 8
 VERIFY_COST = 50
-#: Rounds in which texts are compared with a leader before the join.
-LEADER_ROUNDS = 2
 #: Copies of each row of a small side that a hot key is spread over.
 SPREAD = 16
 
@@ -136,17 +134,16 @@ def prefixes(sets: DataFrame) -> DataFrame:
     )
 
 
-def _reachable(held_a: str, n_a: str, held_b: str, n_b: str) -> Column:
-    """Whether two sets can be linked, by their sizes and numbers of shared shingles."""
-    return F.expr(f"least({held_a}, {held_b}) * {100 + SIMILARITY} >= {SIMILARITY} * ({n_a} + {n_b})")
+def compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``pairs`` (a, b) of sets with the size of their overlap, and whether they are linked."""
 
+    def side(name: str) -> DataFrame:
+        return sets.select(*(F.col(c).alias(f"{name}_{c}") for c in ("doc_id", "n", "shingles")))
 
-def verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The linked ones among ``pairs`` (a, b) of sets."""
-    side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("n").alias(f"n_{name}"), F.col("shingles").alias(f"s_{name}"))
-    joined = pairs.join(side("a"), "a").join(side("b"), "b")
-    overlap = F.size(F.array_intersect("s_a", "s_b"))
-    return joined.where(100 * overlap >= SIMILARITY * (F.col("n_a") + F.col("n_b") - overlap)).select("a", "b")
+    joined = pairs.join(side("a"), F.col("a") == F.col("a_doc_id")).join(side("b"), F.col("b") == F.col("b_doc_id"))
+    compared = joined.withColumn("overlap", F.size(F.array_intersect("a_shingles", "b_shingles")))
+    linked = 100 * F.col("overlap") >= SIMILARITY * (F.col("a_n") + F.col("b_n") - F.col("overlap"))
+    return compared.select("a", "b", "overlap", linked.alias("linked"))
 
 
 def connect(labels: DataFrame, links: DataFrame) -> DataFrame:
@@ -174,36 +171,59 @@ def connect(labels: DataFrame, links: DataFrame) -> DataFrame:
     return saved(renamed.select("doc_id", F.coalesce("root", "component").alias("component")), "components")
 
 
-def link_sets(sets: DataFrame) -> DataFrame:
-    """Component of each set (doc_id, n, shingles) that may be linked; sets left out are alone."""
-    postings = saved(prefixes(sets), "prefixes")
-    labels = saved(postings.select("doc_id", F.col("doc_id").alias("component")).distinct(), "components")
-    for _ in range(LEADER_ROUNDS):
-        # The leader of a shingle is the set with the fewest shingles of its own; a set follows its most frequent one.
-        open_lists = _open(postings, labels)
-        purest = F.struct((F.col("held") / F.col("n")).alias("share"), (-F.col("component")).alias("first"))
-        leader = F.max_by(F.struct("doc_id", "n", "held", "component"), purest)
-        leaders = open_lists.groupBy("shingle").agg(leader.alias("leader"))
-        pairs = open_lists.join(leaders, "shingle").where("component != leader.component")
-        pairs = pairs.where(_reachable("held", "n", "leader.held", "leader.n"))
-        counted = pairs.groupBy(F.col("doc_id").alias("b"), F.col("leader.doc_id").alias("a")).count()
-        chosen = counted.groupBy("b").agg(F.max_by("a", F.struct("count", "a")).alias("a"))
-        labels = connect(labels, verify(chosen, sets))
-    rest = saved(_open(postings, labels), "open-prefixes")
+def _open(postings: DataFrame, labels: DataFrame) -> DataFrame:
+    """Prefix rows of shingles that more than one component holds, with their components."""
+    labelled = postings.join(labels, "doc_id")
+    bounds = labelled.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    return labelled.join(bounds.where("low < high").select("shingle"), "shingle")
+
+
+def follow_leaders(postings: DataFrame, labels: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each set compared with one leader: ``compare`` of (a: leader, b: set).
+
+    The leader of a shingle is the set with the smallest share of shingles of its
+    own; a set follows the leader that it meets most often.
+    """
+    open_lists = _open(postings, labels)
+    purest = F.struct((F.col("held") / F.col("n")).alias("share"), (-F.col("doc_id")).alias("first"))
+    leader = F.max_by(F.struct("doc_id", "n", "held", "component"), purest)
+    pairs = open_lists.join(open_lists.groupBy("shingle").agg(leader.alias("leader")), "shingle")
+    pairs = pairs.where("component != leader.component")
+    counted = pairs.groupBy(F.col("doc_id").alias("b"), F.col("leader.doc_id").alias("a")).count()
+    return saved(compare(counted.groupBy("b").agg(F.max_by("a", F.struct("count", "a")).alias("a")), sets), "followers")
+
+
+def candidates(postings: DataFrame, labels: DataFrame, followers: DataFrame) -> DataFrame:
+    """Pairs (a, b) of sets in different components that share enough of their prefixes to be linked.
+
+    Of two sets that follow one leader, the overlaps with it bound their own: they
+    share at most the smaller of the two, and the smaller number of other shingles.
+    Sets of a shingle's most frequent component aren't paired with each other.
+    """
+    pivots = followers.select(F.col("b").alias("doc_id"), F.col("a").alias("pivot"), "overlap")
+    rest = _open(postings, labels).join(pivots, "doc_id", "left")
+    main = rest.groupBy("shingle").agg(F.mode("component").alias("main"))
+    rest = saved(rest.join(main, "shingle"), "open-prefixes")
     other = rest.select("shingle", *(F.col(name).alias(f"{name}_b") for name in rest.columns if name != "shingle"))
-    pairs = rest.join(other, "shingle").where("component < component_b")
-    pairs = pairs.where(_reachable("held", "n", "held_b", "n_b"))
+    apart = "component != component_b and (component_b = main or component < component_b)"
+    shared = "least(held, held_b)"
+    bound = "least(overlap, overlap_b) + least(held - overlap, held_b - overlap_b)"
+    most = f"if(pivot = pivot_b, least({bound}, {shared}), {shared})"
+    pairs = rest.where("component != main").join(other, "shingle")
+    pairs = pairs.where(f"{apart} and {most} * {100 + SIMILARITY} >= {SIMILARITY} * (n + n_b)")
     counted = pairs.groupBy(F.col("doc_id").alias("a"), F.col("doc_id_b").alias("b")).agg(
         F.count("*").alias("shared"), F.min(F.least("matches", "matches_b")).alias("needed")
     )
-    return connect(labels, verify(counted.where("shared >= needed").select("a", "b"), sets))
+    return counted.where("shared >= needed").select("a", "b")
 
 
-def _open(postings: DataFrame, labels: DataFrame) -> DataFrame:
-    """Prefix rows of shingles that more than one component holds, with their components."""
-    labelled = postings.join(labels, "doc_id")
-    bounds = labelled.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    return labelled.join(bounds.where("low < high").select("shingle"), "shingle")
+def link_sets(sets: DataFrame) -> DataFrame:
+    """Component of each set (doc_id, n, shingles) that may be linked; sets left out are alone."""
+    postings = saved(prefixes(sets), "prefixes")
+    labels = saved(postings.select("doc_id", F.col("doc_id").alias("component")).distinct(), "components")
+    followers = follow_leaders(postings, labels, sets)
+    labels = connect(labels, followers.where("linked"))
+    return connect(labels, compare(candidates(postings, labels, followers), sets).where("linked"))
 
 
 def group_near_duplicates(documents: DataFrame) -> DataFrame:
