@@ -3,13 +3,11 @@
 A delivery arrives as physical lines ``(file_name, line_no, line)``. A field
 that starts with a double quote runs to its closing quote and may hold tabs and
 newlines (inner quotes are doubled), so one record can span lines. Whether a
-line starts inside a quoted field is the parity of the quote characters in all
-earlier lines of its file: a running sum over the file. To keep a very large
-file from landing in one task, the running sums are computed in blocks of
-``block_lines`` lines: each block's lines are windowed on their own, and only
-the small per-block summaries are scanned in order per file. For every block
-both possible incoming parities are counted, so one pass over the lines is
-enough.
+line starts inside a quoted field follows from the lines before it in its file.
+To keep a very large file from landing in one task, this is worked out in blocks
+of ``block_lines`` lines: each block's lines are windowed on their own, and only
+the small per-block summaries are scanned in order per file. Every block is
+counted for both ways it may begin, so one pass over the lines is enough.
 
 The header line names the columns (display names cleaned to snake case); each
 declared column is taken from the field at its header position, so column order
@@ -18,7 +16,7 @@ may differ between files. Values stay text: this is the all-text staging schema.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -90,6 +88,42 @@ def _strip_cr(line: Column) -> Column:
     return F.regexp_replace(line, "\r\\z", "")
 
 
+#: The rest of a quoted field up to its closing quote; whole fields; and a quoted field that stays open.
+_QUOTED_REST = r'[^"]*+(?:""[^"]*+)*+'
+_WHOLE_FIELDS = rf'(?:\t(?:"{_QUOTED_REST}"[^\t]*+|[^"\t][^\t]*+|(?=\t|\z)))*+'
+_OPEN_FIELD = rf'\t"{_QUOTED_REST}\z'
+
+
+def _quote_effect(line: Column) -> tuple[Column, Column]:
+    """Whether a line ends inside a quoted field, if it starts outside one and if it starts inside one.
+
+    Only a quote at the start of a field opens it; quotes elsewhere are text.
+    """
+    outside = F.concat(F.lit("\t"), line).rlike(rf"\A{_WHOLE_FIELDS}{_OPEN_FIELD}")
+    inside = line.rlike(rf'\A{_QUOTED_REST}(?:\z|"[^\t]*+{_WHOLE_FIELDS}{_OPEN_FIELD})')
+    return outside.alias("from_outside"), inside.alias("from_inside")
+
+
+def _quoted_before(rows: DataFrame, window: WindowSpec, name: str) -> DataFrame:
+    """Add ``name``0 and ``name``1: whether a row begins inside a quoted field, if the first does not or does.
+
+    A row either settles the state, leaves it or turns it over, so the state is
+    the last settled one turned over as often as rows since then do so.
+    """
+    prior = window.rowsBetween(Window.unboundedPreceding, -1)
+    upto = window.rowsBetween(Window.unboundedPreceding, 0)
+    settles = F.col("from_outside") == F.col("from_inside")
+    turns = F.sum((F.col("from_outside") & ~F.col("from_inside")).cast("int"))
+    rows = rows.withColumn("_turns", turns.over(upto))
+    settled = F.when(settles, F.struct(F.col("from_outside").cast("int").alias("state"), F.col("_turns").alias("turns")))
+    rows = rows.withColumn("_settled", F.last(settled, ignorenulls=True).over(prior))
+    rows = rows.withColumn("_turns", F.coalesce(F.lag("_turns").over(window), F.lit(0)))
+    for first in (0, 1):
+        state = F.coalesce(F.col("_settled.state"), F.lit(first)) + F.col("_turns") - F.coalesce("_settled.turns", F.lit(0))
+        rows = rows.withColumn(f"{name}{first}", state % 2 == 1)
+    return rows.drop("_turns", "_settled")
+
+
 def assemble_records(lines: DataFrame, block_lines: int = 4096) -> DataFrame:
     """Group physical lines into records.
 
@@ -101,36 +135,34 @@ def assemble_records(lines: DataFrame, block_lines: int = 4096) -> DataFrame:
         "file_name",
         F.col("line_no").cast("bigint").alias("line_no"),
         _strip_cr(F.col("line")).alias("line"),
-    ).select(
-        "*",
-        ((F.col("line_no") - 1) / F.lit(block_lines)).cast("bigint").alias("blk"),
-        (F.length("line") - F.length(F.regexp_replace("line", '"', ""))).alias("q"),
-    )
+    ).select("*", ((F.col("line_no") - 1) / F.lit(block_lines)).cast("bigint").alias("blk"), *_quote_effect(F.col("line")))
     in_block = Window.partitionBy("file_name", "blk").orderBy("line_no")
-    before = in_block.rowsBetween(Window.unboundedPreceding, -1)
+    ln = _quoted_before(ln, in_block, "before")
     upto = in_block.rowsBetween(Window.unboundedPreceding, 0)
-    # Parity of the quotes before the line within its block.
-    ln = ln.withColumn("p_local", F.coalesce(F.sum("q").over(before), F.lit(0)) % 2)
-    ln = ln.withColumn("c0", F.sum(F.when(F.col("p_local") == 0, 1).otherwise(0)).over(upto))
-    ln = ln.withColumn("c1", F.sum(F.when(F.col("p_local") == 1, 1).otherwise(0)).over(upto))
+    # Records begun so far in the block, if it starts outside a quoted field and if it starts inside one.
+    ln = ln.withColumn("c0", F.sum(F.when(F.col("before0"), 0).otherwise(1)).over(upto))
+    ln = ln.withColumn("c1", F.sum(F.when(F.col("before1"), 0).otherwise(1)).over(upto))
 
+    after = lambda start: F.when(F.col(f"before{start}"), F.col("from_inside")).otherwise(F.col("from_outside"))
     blocks = ln.groupBy("file_name", "blk").agg(
-        (F.sum("q") % 2).alias("bp"),
+        F.max_by(after(0), "line_no").alias("from_outside"),
+        F.max_by(after(1), "line_no").alias("from_inside"),
         F.max("c0").alias("s0"),
         F.max("c1").alias("s1"),
         F.max("line_no").alias("blk_last"),
     )
-    prior = Window.partitionBy("file_name").orderBy("blk").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("inc", F.coalesce(F.sum("bp").over(prior), F.lit(0)) % 2)
-    blocks = blocks.withColumn("starts", F.when(F.col("inc") == 0, F.col("s0")).otherwise(F.col("s1")))
+    by_block = Window.partitionBy("file_name").orderBy("blk")
+    prior = by_block.rowsBetween(Window.unboundedPreceding, -1)
+    blocks = _quoted_before(blocks, by_block, "inc").withColumn("inc", F.col("inc0"))
+    blocks = blocks.withColumn("starts", F.when(F.col("inc"), F.col("s1")).otherwise(F.col("s0")))
     blocks = blocks.withColumn("offset", F.coalesce(F.sum("starts").over(prior), F.lit(0)))
     blocks = blocks.withColumn("last_line", F.max("blk_last").over(Window.partitionBy("file_name"))).select(
         "file_name", "blk", "inc", "offset", "last_line"
     )
 
     j = ln.join(blocks, ["file_name", "blk"])
-    starts_here = (F.col("p_local") + F.col("inc")) % 2 == 0
-    idx = F.col("offset") + F.when(F.col("inc") == 0, F.col("c0")).otherwise(F.col("c1"))
+    starts_here = ~F.when(F.col("inc"), F.col("before1")).otherwise(F.col("before0"))
+    idx = F.col("offset") + F.when(F.col("inc"), F.col("c1")).otherwise(F.col("c0"))
     per_line = j.select("file_name", "line_no", "line", "last_line", starts_here.alias("starts"), idx.alias("record_idx"))
     return (
         per_line.groupBy("file_name", "record_idx")

@@ -54,6 +54,26 @@ def split_record(text: str) -> list[str]:
     return out
 
 
+def ends_inside(line: str, inside: bool) -> bool:
+    """Whether a line ends inside a quoted field: only a quote at the start of a field opens one."""
+    i, start = 0, not inside
+    while i < len(line):
+        if inside:
+            if line[i] == '"' and line[i + 1 : i + 2] == '"':
+                i += 1
+            elif line[i] == '"':
+                inside = False
+        elif line[i] == "\t":
+            start = True
+            i += 1
+            continue
+        elif start and line[i] == '"':
+            inside = True
+        start = False
+        i += 1
+    return inside
+
+
 def python_parse(rows):
     """Parse whole files in plain Python: (records, counts) keyed by file."""
     files = defaultdict(list)
@@ -70,8 +90,7 @@ def python_parse(rows):
             else:
                 cur.append(l)
                 recs[-1] = (cur, idx == len(lines) - 1)
-            if l.count('"') % 2 == 1:
-                inside = not inside
+            inside = ends_inside(l, inside)
         texts = [("\n".join(c), last, len(c)) for c, last in recs]
         header = split_record(texts[0][0])
         names = [clean(v) for _, v in header]
@@ -135,3 +154,15 @@ def test_empty_first_field(spark):
     good, bad = dv.parse_records(spark.createDataFrame(rows, tables.DELIVERY_LINES))
     assert sorted((r.record_no, r.case_id, r.addr1, r.drug) for r in good.collect()) == [(1, None, None, None), (2, None, "1 Main St", "X")]
     assert bad.count() == 0
+
+
+@pytest.mark.parametrize("block_lines", [1, 2, 100])
+def test_quote_inside_a_plain_field_is_text(spark, block_lines):
+    # Made-up delivery lines for the test: inches in an address, then a field over three lines with a lone tab quote.
+    name = "d_x_HUB-A_20260505_05060001_p000.tsv"
+    body = ["Case ID\tAddr1", 'C1\t12" Pipe Rd', "C2\tElm", 'C3\t"a', '""\t b', 'c"', 'C4\t5"', "C5\tOak"]
+    lines = spark.createDataFrame([(name, i + 1, line) for i, line in enumerate(body)], tables.DELIVERY_LINES)
+    good, bad = dv.parse_records(lines, block_lines)
+    got = {r.case_id: r.addr1 for r in good.collect()}
+    assert got == {"C1": '12" Pipe Rd', "C2": "Elm", "C3": 'a\n"\t b\nc', "C4": '5"', "C5": "Oak"}
+    assert bad.isEmpty()
