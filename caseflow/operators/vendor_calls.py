@@ -3,8 +3,8 @@
 The natural key is the vendor trimmed of outer spaces and the call date. The
 metrics and ``load_time`` come from the key's latest load (ties: larger id);
 ``id`` is that of the key's earliest load, so a key keeps its id across
-corrections. Each key also keeps ``first_load_time`` so that merging a current
-table with new loads is the same aggregation again: the merge is associative,
+corrections. Each key also keeps ``latest_id`` and ``first_load_time`` so that merging a
+current table with new loads is the same aggregation again: the merge is associative,
 commutative and idempotent, and loading rows twice or in another order gives
 the same table. ``max_by`` / ``min_by`` aggregate map-side, so a vendor with a
 third of all rows is still spread over tasks.
@@ -28,13 +28,14 @@ KEY = ["vendor", "call_date"]
 
 
 def as_loaded(rows: DataFrame) -> DataFrame:
-    """Raw loads in the mergeable form: trimmed vendor and ``first_load_time``."""
+    """Raw loads in the mergeable form: trimmed vendor, ``latest_id`` and ``first_load_time``."""
     return rows.select(
         "id",
         F.trim(F.col("vendor")).alias("vendor"),
         "call_date",
         *METRICS,
         "load_time",
+        F.col("id").alias("latest_id"),
         F.col("load_time").alias("first_load_time"),
     )
 
@@ -44,14 +45,15 @@ def merge_calls(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
     pool = as_loaded(incoming)
     if current is not None:
         pool = current.select(*pool.columns).unionByName(pool)
-    latest = F.struct("load_time", "id")
+    latest = F.struct("load_time", "latest_id")
     earliest = F.struct("first_load_time", "id")
     agg = pool.groupBy(*KEY).agg(
-        F.max_by(F.struct(*METRICS, "load_time"), latest).alias("m"),
+        F.max_by(F.struct(*METRICS, "load_time", "latest_id"), latest).alias("m"),
         F.min_by("id", earliest).alias("id"),
         F.min("first_load_time").alias("first_load_time"),
     )
-    return agg.select("id", *KEY, *[F.col(f"m.{c}").alias(c) for c in METRICS], F.col("m.load_time").alias("load_time"), "first_load_time")
+    newest = [F.col(f"m.{c}").alias(c) for c in (*METRICS, "load_time", "latest_id")]
+    return agg.select("id", *KEY, *newest, "first_load_time")
 
 
 def upsert_vendor_calls(current: DataFrame | None, incoming: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 from collections import defaultdict
 
 import pytest
@@ -144,6 +145,19 @@ def test_vendor_upsert_rules(spark):
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect())) == sorted(map(tuple, vc.upsert_vendor_calls(None, df).collect()))
 
 
+def test_vendor_tie_is_broken_by_the_larger_id_in_any_order(spark):
+    def row(number, hour):
+        at = dt.datetime(2026, 1, 2, hour, tzinfo=dt.timezone.utc)
+        return (number, "V", dt.date(2026, 1, 1), number * 10, 1, 1.0, 1.0, 1.0, 1.0, at)
+
+    loads = [row(1, 6), row(7, 8), row(5, 8)]
+    for order in itertools.permutations(loads):
+        table = None
+        for load in order:
+            table = vc.merge_calls(table, spark.createDataFrame([load], tables.VENDOR_CALLS))
+        assert [(r.id, r.outbound_calls) for r in table.collect()] == [(1, 70)]
+
+
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])
 def test_vendor_upsert_brute_force(spark, name):
     rows = tables.vendor_calls(spark, tables_dir(name)).collect()
