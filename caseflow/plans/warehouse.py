@@ -14,8 +14,12 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; raises when the cluster names none."""
-    path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    """The configured checkpoint folder, the same in every session; raises when the cluster names none.
+
+    A session's own checkpoint folder is a new one each time, so it only serves
+    sessions that set it without the configuration.
+    """
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; pass a warehouse folder explicitly")
     return path.rstrip("/")
