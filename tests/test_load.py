@@ -222,3 +222,58 @@ def test_standardize_rejects_colliding_names(spark, scratch):
         f.write("Case ID\tCase-ID\nC1\tC2\n")
     with pytest.raises(ValueError, match="collide"):
         dv.standardize_delivery(spark, path)
+
+
+def _two_weeks():
+    first = _file("case_delivery_HUB-A_20260505_05060001_p000.tsv", [["A", "1", "HUB-A", "X", "2026-05-01 10:00:00", "2026-05-02", "2027-05-01"]])
+    second = _file(
+        "case_delivery_HUB-A_20260512_05130001_p000.tsv",
+        [["A", "1", "HUB-A", "Y", "2026-05-08 10:00:00", "2026-05-09", "2027-05-08"], ["B", "2", "HUB-A", "Y", "2026-05-08 10:00:00", "2026-05-09", "2027-05-08"]],
+    )
+    return [first, second]
+
+
+def _published(loader):
+    return [sorted(map(str, t.collect())) for t in (loader.result(), loader.history_result(), loader.dimension_result())]
+
+
+def test_load_stopped_at_any_step_ends_as_an_unbroken_one(spark, scratch):
+    lines = _lines(spark, _two_weeks())
+    whole = DeliveryLoad(spark, f"{scratch}/whole", _rules(spark))
+    whole.run(lines)
+
+    class Stopped(Exception):
+        pass
+
+    for step in ("check_counts", "merge", "dimension"):
+        loader = DeliveryLoad(spark, f"{scratch}/{step}", _rules(spark))
+        calls, unbroken = [], getattr(loader, step)
+
+        def stop(*args, unbroken=unbroken, calls=calls, **kwargs):
+            calls.append(1)
+            if len(calls) == (1 if step == "dimension" else 2):
+                raise Stopped
+            return unbroken(*args, **kwargs)
+
+        setattr(loader, step, stop)
+        with pytest.raises(Stopped):
+            loader.run(lines)
+        again = DeliveryLoad(spark, f"{scratch}/{step}", _rules(spark))
+        again.run(lines)
+        assert _published(again) == _published(whole), step
+
+
+def test_resend_clears_what_it_replaces(spark, scratch):
+    # Made-up deliveries: the first has a record without a drug; one resend mends it, another has no good record.
+    name = "case_delivery_HUB-A_20260505_05060001_p000"
+    dates = ["2026-05-01 10:00:00", "2026-05-02", "2027-05-01"]
+    faulty = _file(f"{name}.tsv", [["A", "1", "HUB-A", "", *dates]])
+    loader = DeliveryLoad(spark, f"{scratch}/w", _rules(spark), outbound_dir=f"{scratch}/out")
+    loader.run(_lines(spark, [faulty]))
+    table = lambda path: spark.read.parquet(path).count()
+    assert table(f"{scratch}/w/qc_failed") == table(f"{scratch}/out/exception_detail") == 1
+    loader.load_file(_lines(spark, [_file(f"{name}_resend.tsv", [["A", "1", "HUB-A", "X", *dates]])]))
+    assert table(f"{scratch}/w/qc_failed") == table(f"{scratch}/out/exception_detail") == 0
+    assert [r.drug for r in loader.result().collect()] == ["X"]
+    loader.load_file(_lines(spark, [_file(f"{name}_resend.tsv", [["A", "too short"]])]))
+    assert loader.result().isEmpty()
