@@ -35,6 +35,8 @@ MOST_MATCHES = 8
 VERIFY_COST = 50
 #: Copies of each row of a small side that a hot key is spread over.
 SPREAD = 16
+#: 64-bit words of the sketch of those of a leader's shingles that a set lacks.
+SKETCH_WORDS = 4
 
 _HELD = "doc_id long, n_shingles long, same string, shingles array<long>"
 
@@ -134,8 +136,8 @@ def prefixes(sets: DataFrame) -> DataFrame:
     )
 
 
-def compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``pairs`` (a, b) of sets with the size of their overlap, and whether they are linked."""
+def compare(pairs: DataFrame, sets: DataFrame, *more: Column) -> DataFrame:
+    """``pairs`` (a, b) of sets with the size of their overlap, whether they are linked, and ``more`` about both."""
 
     def side(name: str) -> DataFrame:
         return sets.select(*(F.col(c).alias(f"{name}_{c}") for c in ("doc_id", "n", "shingles")))
@@ -143,7 +145,7 @@ def compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     joined = pairs.join(side("a"), F.col("a") == F.col("a_doc_id")).join(side("b"), F.col("b") == F.col("b_doc_id"))
     compared = joined.withColumn("overlap", F.size(F.array_intersect("a_shingles", "b_shingles")))
     linked = 100 * F.col("overlap") >= SIMILARITY * (F.col("a_n") + F.col("b_n") - F.col("overlap"))
-    return compared.select("a", "b", "overlap", linked.alias("linked"))
+    return compared.select("a", "b", "overlap", linked.alias("linked"), *more)
 
 
 def connect(labels: DataFrame, links: DataFrame) -> DataFrame:
@@ -190,24 +192,47 @@ def follow_leaders(postings: DataFrame, labels: DataFrame, sets: DataFrame) -> D
     pairs = open_lists.join(open_lists.groupBy("shingle").agg(leader.alias("leader")), "shingle")
     pairs = pairs.where("component != leader.component")
     counted = pairs.groupBy(F.col("doc_id").alias("b"), F.col("leader.doc_id").alias("a")).count()
-    return saved(compare(counted.groupBy("b").agg(F.max_by("a", F.struct("count", "a")).alias("a")), sets), "followers")
+    chosen = counted.groupBy("b").agg(F.max_by("a", F.struct("count", "a")).alias("a"))
+    lacking = F.array_except("a_shingles", "b_shingles")
+    return saved(compare(chosen, sets, F.size("a_shingles").alias("led"), _sketch(lacking).alias("lacks")), "followers")
+
+
+def _sketch(shingles: Column) -> Column:
+    """Bits that ``shingles`` set. Sketches put together have at most one bit for each shingle of the union."""
+
+    def word(k: int) -> Column:
+        own = F.filter(shingles, lambda s: F.pmod(F.shiftright(s, 6), F.lit(SKETCH_WORDS)) == k)
+        bit = lambda s: F.call_function("shiftleft", F.lit(1).cast("long"), s.bitwiseAND(F.lit(63)).cast("int"))
+        return F.aggregate(own, F.lit(0).cast("long"), lambda bits, s: bits.bitwiseOR(bit(s)))
+
+    return F.array(*(word(k) for k in range(SKETCH_WORDS)))
 
 
 def candidates(postings: DataFrame, labels: DataFrame, followers: DataFrame) -> DataFrame:
     """Pairs (a, b) of sets in different components that share enough of their prefixes to be linked.
 
-    Of two sets that follow one leader, the overlaps with it bound their own: they
-    share at most the smaller of the two, and the smaller number of other shingles.
+    Of two sets that follow one leader, what they share with it bounds their own
+    overlap: at most the smaller share, at most the leader's shingles that neither
+    lacks, and besides these the smaller number of other shingles. A set that
+    follows none counts as its own leader.
     Sets of a shingle's most frequent component aren't paired with each other.
     """
-    pivots = followers.select(F.col("b").alias("doc_id"), F.col("a").alias("pivot"), "overlap")
-    rest = _open(postings, labels).join(pivots, "doc_id", "left")
+    pivots = followers.select(F.col("b").alias("doc_id"), F.col("a").alias("pivot"), "overlap", "led", "lacks")
+    rest = _open(postings, labels).join(pivots, "doc_id", "left").withColumns(
+        {
+            "pivot": F.coalesce("pivot", "doc_id"),
+            "overlap": F.coalesce("overlap", "held"),
+            "lacks": F.coalesce("lacks", F.array(*[F.lit(0).cast("long")] * SKETCH_WORDS)),
+        }
+    )
     main = rest.groupBy("shingle").agg(F.mode("component").alias("main"))
     rest = saved(rest.join(main, "shingle"), "open-prefixes")
     other = rest.select("shingle", *(F.col(name).alias(f"{name}_b") for name in rest.columns if name != "shingle"))
     apart = "component != component_b and (component_b = main or component < component_b)"
     shared = "least(held, held_b)"
-    bound = "least(overlap, overlap_b) + least(held - overlap, held_b - overlap_b)"
+    lacking = " + ".join(f"bit_count(lacks[{k}] | lacks_b[{k}])" for k in range(SKETCH_WORDS))
+    inside = f"least(overlap, overlap_b, coalesce(led, led_b) - ({lacking}))"
+    bound = f"{inside} + least(held - overlap, held_b - overlap_b)"
     most = f"if(pivot = pivot_b, least({bound}, {shared}), {shared})"
     pairs = rest.where("component != main").join(other, "shingle")
     pairs = pairs.where(f"{apart} and {most} * {100 + SIMILARITY} >= {SIMILARITY} * (n + n_b)")
