@@ -292,3 +292,37 @@ def forecast_control_report(forecast: DataFrame, cases: DataFrame, year: int = 2
             F.col("diff_rows").cast("bigint").alias("diff_rows"),
         )
     )
+
+
+def forecast_accuracy(forecast: DataFrame, cases: DataFrame) -> DataFrame:
+    """Error and bias of each published forecast, per metric, drug, hub and publication quarter.
+
+    Months later than the last one with applications are not judged yet. Repeated
+    forecast rows count once; several of one month, drug, hub and quarter are added
+    up. A month without actuals counts as 0. Rates are NULL when the actual is 0.
+    """
+    received = cases.filter(F.col("file_receipt_date_time").isNotNull() & valid_case())
+    last = received.agg(F.max(month_of("file_receipt_date_time"))).scalar()
+    published = normalize_forecast(forecast.distinct()).filter(F.col("month_start") <= last)
+    measures = {
+        "application": ("forecasted_application", monthly_applications(cases), "actual_application"),
+        "enrollment": ("forecasted_enrollment", monthly_enrollments(cases), "actual_enrollment"),
+    }
+    compared = None
+    for metric, (planned, actuals, counted) in measures.items():
+        months = published.filter(F.col(planned).isNotNull()).groupBy(*GRAIN, "published_quarter").agg(F.sum(planned).alias("f"))
+        months = months.join(actuals, GRAIN, "left").select(
+            F.lit(metric).alias("metric"), "drug", "vendor", "published_quarter", "f", F.coalesce(counted, F.lit(0)).alias("a")
+        )
+        compared = months if compared is None else compared.unionByName(months)
+    totals = compared.groupBy("metric", "drug", "vendor", "published_quarter").agg(
+        F.count(F.lit(1)).alias("months"),
+        F.sum("f").alias("forecast"),
+        F.sum("a").alias("actual"),
+        F.sum(F.abs(F.col("f") - F.col("a"))).alias("absolute_error"),
+    )
+    return totals.select(
+        "*",
+        F.try_divide("absolute_error", "actual").alias("error_rate"),
+        F.try_divide(F.col("forecast") - F.col("actual"), F.col("actual")).alias("bias"),
+    )

@@ -43,9 +43,25 @@ DEFAULT_RULES = [
     ("R-510", 10, "Fabricated contact data"),
     ("baseline-address", 10, "Address shared by more than five cases"),
     ("baseline-phone", 10, "Phone shared by more than five cases"),
-    ("baseline-keyword", 0, "Home address names a correctional facility"),
+    ("baseline-facility", 0, "Home address names a correctional facility"),
 ]
 
+# Thresholds of the rules that have some, named as the detectors' parameters.
+THRESHOLDS: dict[str, dict[str, int | str]] = {
+    "R-100": {"max_dist": 2},
+    "R-110": {"min_surnames": 4},
+    "R-120": {"gap": 50, "ratio": "1.25"},
+    "R-121": {"cutoff": 400, "band": 10, "min_ratio": 2},
+    "R-122": {"cutoff": 400, "limit": 250000},
+    "R-200": {"floor": 50, "top": "0.99"},
+    "R-210": {"min_npis": 5},
+    "R-300": {"min_states": 5},
+    "R-310": {"min_patients": 5},
+    "R-402": {"days": 2},
+    "baseline-address": {"more_than": 5},
+    "baseline-phone": {"more_than": 5},
+}
+
 RULE_CONFIG_SCHEMA = T.StructType(
     [
         T.StructField("rule_id", T.StringType(), False),
@@ -113,19 +129,27 @@ def _members(b: DataFrame, groups: DataFrame, keys: list[str], key_exprs: dict[s
     return rows.join(groups, cond)
 
 
-def detector_hits(b: DataFrame, zip_state: DataFrame, rules: set[str]) -> DataFrame:
-    """Union of (case_id, rule_id, evidence) hits of the requested rules, at default parameters."""
+def detector_hits(
+    b: DataFrame, zip_state: DataFrame, rules: set[str], thresholds: dict[str, dict[str, int | Decimal]] | None = None
+) -> DataFrame:
+    """Union of (case_id, rule_id, evidence) hits of the requested rules.
+
+    ``thresholds`` holds detector parameters by rule; others keep their defaults.
+    """
     out: list[DataFrame] = []
 
+    def own(r: str) -> dict[str, int | Decimal]:
+        return (thresholds or {}).get(r, {})
+
     def want(r: str) -> bool:
         return r in rules
 
     if want("R-100"):
-        p = d.identity_pairs(b)
+        p = d.identity_pairs(b, **own("R-100"))
         out.append(_hits(p, "R-100", "case_id", "matched_case_id", "lname_dist", "phone_match", "email_match"))
         out.append(_hits(p, "R-100", "matched_case_id", F.col("case_id").alias("matched_case_id"), "lname_dist", "phone_match", "email_match"))
     if want("R-110"):
-        rings = d.identifier_rings(b)
+        rings = d.identifier_rings(b, **own("R-110"))
         m = _members(
             b.filter(F.col("addr1").isNotNull()),
             rings,
@@ -136,19 +160,19 @@ def detector_hits(b: DataFrame, zip_state: DataFrame, rules: set[str]) -> DataFr
         out.append(_hits(m, "R-110", "case_id", "addr_norm", "addr_zip", "distinct_surnames"))
     if want("R-120"):
         out.append(
-            _hits(d.income_manipulation(b), "R-120", "case_id", "patient_fpl_reported", "patient_fpl_validated",
+            _hits(d.income_manipulation(b, **own("R-120")), "R-120", "case_id", "patient_fpl_reported", "patient_fpl_validated",
                   "patient_household_size_reported", "patient_household_size_validated")
         )
     if want("R-121"):
-        out.append(_hits(d.bunching_cases(b), "R-121", "case_id", "patient_fpl_reported"))
+        out.append(_hits(d.bunching_cases(b, **own("R-121")), "R-121", "case_id", "patient_fpl_reported"))
     if want("R-122"):
-        out.append(_hits(d.net_worth_contradiction(b), "R-122", "case_id", "patient_net_worth_reported", "overnetworth", "lis_received"))
+        out.append(_hits(d.net_worth_contradiction(b, **own("R-122")), "R-122", "case_id", "patient_net_worth_reported", "overnetworth", "lis_received"))
     if want("R-200"):
-        npis = d.prescriber_concentration(b)
+        npis = d.prescriber_concentration(b, **own("R-200"))
         m = _members(b, npis, ["md_npi"], {"md_npi": F.col("md_npi")}, set())
         out.append(_hits(m, "R-200", "case_id", "md_npi", "cases", "pctl"))
     if want("R-210"):
-        contacts = d.office_contact_reuse(b)
+        contacts = d.office_contact_reuse(b, **own("R-210"))
         m = _members(
             b.filter(F.col("office_contact_last_name").isNotNull()),
             contacts,
@@ -162,17 +186,17 @@ def detector_hits(b: DataFrame, zip_state: DataFrame, rules: set[str]) -> DataFr
     if want("R-300"):
         out.append(_hits(d.state_mismatch(b), "R-300", "case_id", "md_state", "addr_state"))
         out.append(_hits(d.zip_state_mismatch(b, zip_state), "R-300", "case_id", "addr_zip", "addr_state", "zip_states"))
-        spread = d.prescriber_state_spread(b)
+        spread = d.prescriber_state_spread(b, **own("R-300"))
         m = _members(b, spread, ["md_npi"], {"md_npi": F.col("md_npi")}, set())
         out.append(_hits(m, "R-300", "case_id", "md_npi", "patient_states"))
     if want("R-310"):
-        sites = d.ship_to_clusters(b)
+        sites = d.ship_to_clusters(b, **own("R-310"))
         m = _members(b, sites, ["rx_facility_to_address"], {"rx_facility_to_address": F.col("rx_facility_to_address")}, set())
         out.append(_hits(m, "R-310", "case_id", "rx_facility_to_address", "distinct_patients"))
     timeline = None
     for rule, col in (("R-401", "determ_before_receipt"), ("R-402", "rapid_ship"), ("R-403", "ship_after_elig"), ("R-404", "inverted_window")):
         if want(rule):
-            timeline = timeline if timeline is not None else d.timeline_checks(b)
+            timeline = timeline if timeline is not None else d.timeline_checks(b, **own("R-402"))
             out.append(_hits(timeline.filter(F.col(col)), rule, "case_id", col))
     if want("R-410"):
         out.append(_hits(d.overlapping_eligibility(b), "R-410", "case_id", "eligibility_start_date", "prev_end"))
@@ -182,15 +206,15 @@ def detector_hits(b: DataFrame, zip_state: DataFrame, rules: set[str]) -> DataFr
         out.append(_hits(d.degenerate_phone(b), "R-510", "case_id", "phone_preferred", "phone_alternate"))
         out.append(_hits(d.sequential_phone(b), "R-510", "case_id", "phone_preferred"))
     if want("baseline-address"):
-        groups = d.address_clusters(b)
+        groups = d.address_clusters(b, **own("baseline-address"))
         m = _members(b, groups, ["addr_norm"], {"addr_norm": alnum_upper("addr1")}, set())
         out.append(_hits(m, "baseline-address", "case_id", "addr_norm", "cases"))
     if want("baseline-phone"):
-        groups = d.phone_clusters(b)
+        groups = d.phone_clusters(b, **own("baseline-phone"))
         m = _members(b, groups, ["phone_norm"], {"phone_norm": digits("phone_preferred")}, set())
         out.append(_hits(m, "baseline-phone", "case_id", "phone_norm", "cases"))
-    if want("baseline-keyword"):
-        out.append(_hits(d.facility_keyword_match(b), "baseline-keyword", "case_id", "addr1", "keyword"))
+    if want("baseline-facility"):
+        out.append(_hits(d.facility_keyword_match(b), "baseline-facility", "case_id", "addr1", "keyword"))
     if not out:
         return b.sparkSession.createDataFrame([], "case_id string, rule_id string, evidence string")
     hits = out[0]
@@ -199,14 +223,20 @@ def detector_hits(b: DataFrame, zip_state: DataFrame, rules: set[str]) -> DataFr
     return hits
 
 
-def case_flags(b: DataFrame, zip_state: DataFrame, config: DataFrame, scored_at: dt.datetime) -> DataFrame:
+def case_flags(
+    b: DataFrame,
+    zip_state: DataFrame,
+    config: DataFrame,
+    scored_at: dt.datetime,
+    thresholds: dict[str, dict[str, int | Decimal]] | None = None,
+) -> DataFrame:
     """One flag row per (case, active rule) hit once or more, with points from ``config``.
 
     Several hits of one rule on one case (e.g. both R-510 forms) collapse to one
     row so they never inflate the score; the smallest evidence document is kept.
     """
     active = {r.rule_id for r in config.filter("active").select("rule_id").collect()}
-    hits = detector_hits(b, zip_state, active)
+    hits = detector_hits(b, zip_state, active, thresholds)
     weights = config.filter("active").select("rule_id", "points")
     return (
         hits.groupBy("case_id", "rule_id")

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from caseflow.operators import detectors as d
+from caseflow.operators import identities
 from caseflow.sources import tables
 
 
@@ -46,6 +47,10 @@ def identity_pairs_escalated(spark: SparkSession, root: str) -> DataFrame:
     return d.identity_pairs_escalated(_b(spark, root))
 
 
+def resolve_identities(spark: SparkSession, root: str) -> DataFrame:
+    return identities.resolve_identities(_b(spark, root))
+
+
 def shared_email(spark: SparkSession, root: str) -> DataFrame:
     return d.shared_email(_b(spark, root))
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from caseflow.operators import calibration as cal
 from caseflow.operators import detectors as d
 from caseflow.operators import scoring as sc
+from caseflow.operators import tuning
 from caseflow.plans.warehouse import default_warehouse
 from caseflow.sources import tables
 
@@ -92,6 +93,18 @@ def reweight_rules(spark: SparkSession, root: str) -> DataFrame:
     return cal.reweight_rules(sc.rule_config(spark), precision)
 
 
+def rule_config(spark: SparkSession, root: str) -> DataFrame:
+    """Points and thresholds of every rule, default and tuned configurations side by side."""
+    return tuning.rule_settings(tables.rule_tuning(spark, root))
+
+
+def compare_rule_configs(spark: SparkSession, root: str) -> DataFrame:
+    """Alerts each tuned configuration would raise; the live flag table stays as it is."""
+    b = d.base_active(tables.case_extract(spark, root))
+    outcomes = tables.case_outcomes(spark, root)
+    return tuning.compare_rule_configs(b, tables.zip_state(spark, root), outcomes, rule_config(spark, root))
+
+
 def _active_rules(spark: SparkSession) -> list[str]:
     return [r for r, p, _ in sc.DEFAULT_RULES if p > 0]
 

@@ -105,6 +105,14 @@ CASE_OUTCOMES = _struct(
     ("investigator", _S),
 )
 
+RULE_TUNING = _struct(
+    ("config_name", _S),
+    ("rule_id", _S),
+    ("setting", _S),
+    ("value", T.DecimalType(12, 4)),
+    ("changed_at", T.TimestampType()),
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "case_extract": CASE_EXTRACT,
     "delivery_lines": DELIVERY_LINES,
@@ -113,6 +121,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "zip_state": ZIP_STATE,
     "vendor_calls": VENDOR_CALLS,
     "case_outcomes": CASE_OUTCOMES,
+    "rule_tuning": RULE_TUNING,
 }
 
 
@@ -151,3 +160,7 @@ def vendor_calls(spark: SparkSession, root: str) -> DataFrame:
 
 def case_outcomes(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "case_outcomes")
+
+
+def rule_tuning(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "rule_tuning")

@@ -61,6 +61,7 @@ def test_parts_match_sql(spark, name):
     assert_same(fr.normalize_forecast(spark, root), con, fr.NORMALIZE_FORECAST_SQL)
     assert_same(fr.monthly_applications(spark, root), con, fr.MONTHLY_APPLICATIONS_SQL)
     assert_same(fr.monthly_enrollments(spark, root), con, fr.MONTHLY_ENROLLMENTS_SQL)
+    assert_same(fr.forecast_accuracy(spark, root), con, fr.FORECAST_ACCURACY_SQL)
     for year in (2025, 2030):
         assert_same(fr.control_distinct_cases(spark, root, year), con, fr.control_distinct_cases_sql(year))
         assert_same(fr.control_grouped_total(spark, root, year), con, fr.control_grouped_total_sql(year))
