@@ -16,7 +16,12 @@ from caseflow.operators import quality as qc
 from caseflow.plans.delivery_load import DeliveryLoad
 from caseflow.plans.warehouse import default_warehouse
 from caseflow.sources import delivery as dv
-from caseflow.sources import tables
+from caseflow.sources import raw_files, tables
+
+
+def standardize_delivery(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of all delivered raw files, in UTF-8 and under cleaned column names."""
+    return raw_files.standardized_lines(tables.delivery_files(spark, root))
 
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:

@@ -113,6 +113,8 @@ RULE_TUNING = _struct(
     ("changed_at", T.TimestampType()),
 )
 
+DELIVERY_FILES = _struct(("file_name", _S), ("encoding", _S), ("content", T.BinaryType()))
+
 SCHEMAS: dict[str, T.StructType] = {
     "case_extract": CASE_EXTRACT,
     "delivery_lines": DELIVERY_LINES,
@@ -122,6 +124,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "vendor_calls": VENDOR_CALLS,
     "case_outcomes": CASE_OUTCOMES,
     "rule_tuning": RULE_TUNING,
+    "delivery_files": DELIVERY_FILES,
 }
 
 
@@ -164,3 +167,7 @@ def case_outcomes(spark: SparkSession, root: str) -> DataFrame:
 
 def rule_tuning(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "rule_tuning")
+
+
+def delivery_files(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "delivery_files")
