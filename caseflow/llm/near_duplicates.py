@@ -236,7 +236,9 @@ def candidates(postings: DataFrame, labels: DataFrame, followers: DataFrame) ->
     most = f"if(pivot = pivot_b, least({bound}, {shared}), {shared})"
     pairs = rest.where("component != main").join(other, "shingle")
     pairs = pairs.where(f"{apart} and {most} * {100 + SIMILARITY} >= {SIMILARITY} * (n + n_b)")
-    counted = pairs.groupBy(F.col("doc_id").alias("a"), F.col("doc_id_b").alias("b")).agg(
+    # Which of two sets is the main component's differs by shingle; all they share counts for one pair.
+    ends = F.least("doc_id", "doc_id_b").alias("a"), F.greatest("doc_id", "doc_id_b").alias("b")
+    counted = pairs.groupBy(*ends).agg(
         F.count("*").alias("shared"), F.min(F.least("matches", "matches_b")).alias("needed")
     )
     return counted.where("shared >= needed").select("a", "b")
