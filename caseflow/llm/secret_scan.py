@@ -42,8 +42,18 @@ BASE_RULES = (
     # A run of 24 or more is found whole, so shorter runs need not be listed first.
     Rule("hex", r"[0-9a-f]{24,}", 0, 24),
 )
+
+#: A key from its BEGIN line to its END line. Where that is missing: to the end of the base64 lines, which may
+#: be quoted, indented, joined by a written-out \n, or all on one line if they are long.
+_PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+    r"(?:(?:[^-]|-(?!----))*+-{5,}END [A-Z ]*PRIVATE KEY-----"
+    r"|(?:(?:\s|\\[nr])++(?:Proc-Type|DEK-Info):[^\n\\]*+)*+"
+    r"(?:(?:[\s\"'`,;>#*|-]|\\[nrt\"])*+[A-Za-z0-9+/=]{20,}+"
+    r"|[\x20\t\"'`,;+]*+(?:\\?\r?\n|(?:\\r)?\\n)[\x20\t\"'`>#*|-]*+[A-Za-z0-9+/=]++(?=[\x20\t\r\"'`,;+]*+(?:\n|\\[nr]|\z)))*+)"
+)
 RULES = BASE_RULES + (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 1, "-----BEGIN"),
+    Rule("private_key", _PRIVATE_KEY, 0, 1, "-----BEGIN"),
     Rule("code_host", r"gh[pousr]_[A-Za-z0-9]{36,}", 0, 40, "gh"),
 )
 
