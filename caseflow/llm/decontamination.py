@@ -28,6 +28,9 @@ SCORE = 0.5
 #: Shares of the question's runs of three words and of the answer's words that a passage must hold.
 OVERLAP = 0.5
 
+#: Words of the items that share the shortest passages. Longer items have passages of their own, by powers of two.
+SHORT_ITEM = 512
+
 _FOUND = "doc_id long, item_id long, passage long, score double, question_overlap double, answer_overlap double"
 
 
@@ -60,6 +63,17 @@ def _runs(hashes: np.ndarray, size: int) -> np.ndarray:
     return np.unique(value)
 
 
+def _passage_lengths(sizes: np.ndarray) -> list[tuple[int, np.ndarray]]:
+    """Half a passage's words, at least those of the longest item it is for, and which items (a mask) that are."""
+    lengths, low, high = [], -1, SHORT_ITEM
+    while low < sizes.max(initial=0):
+        own = (sizes > low) & (sizes <= high)
+        if own.any():
+            lengths.append((max(int(sizes[own].max()), 32), own))
+        low, high = high, 2 * high
+    return lengths
+
+
 class ItemIndex:
     """BM25 index of benchmark items (item_id, question, answer).
 
@@ -76,7 +90,7 @@ class ItemIndex:
         self.answers = [np.unique(words) for words in answers]
         texts = [np.concatenate(pair) for pair in zip(questions, answers)]
         sizes = np.array([len(text) for text in texts], dtype=float)
-        self.longest = int(sizes.max(initial=1))
+        self.lengths = _passage_lengths(sizes.astype(int))
         item = np.repeat(np.arange(len(items)), sizes.astype(int))
         self.vocabulary, word = np.unique(np.concatenate([np.zeros(0, np.uint64), *texts]), return_inverse=True)
         pairs, counts = np.unique(np.stack([word, item]), axis=1, return_counts=True)
@@ -119,8 +133,13 @@ class ItemIndex:
         return maybe[known], number[known]
 
 
-def _retrieve(words: Words, index: ItemIndex, half: int) -> Iterator[tuple[int, int, int, float, float, float]]:
-    """Verified items: row, item, passage, score, and overlaps. Passages are two successive halves of a text."""
+def _retrieve(
+    words: Words, index: ItemIndex, half: int, wanted_items: np.ndarray
+) -> Iterator[tuple[int, int, int, float, float, float]]:
+    """Verified ones of ``wanted_items`` (a mask): row, item, passage, score, and overlaps.
+
+    Passages are two successive halves of a text.
+    """
     if not len(words.hashes) or not len(index.vocabulary):
         return
     bounds = words.bounds()
@@ -150,7 +169,7 @@ def _retrieve(words: Words, index: ItemIndex, half: int) -> Iterator[tuple[int,
         row = int(part_row[passage])
         start = int(bounds[row]) + (passage - int(first_half[row])) * half
         text = words.hashes[start : min(start + 2 * half, int(bounds[row + 1]))]
-        for k in np.flatnonzero(scores >= index.score).tolist():
+        for k in np.flatnonzero((scores >= index.score) & wanted_items).tolist():
             question, answer = index.questions[k], index.answers[k]
             held = np.isin(question, _runs(text, index.sizes[k])).mean() if len(question) else 1.0
             answered = np.isin(answer, text).mean() if len(answer) else 1.0
@@ -162,10 +181,10 @@ def _search(items: list[tuple[int, str, str]], score: float, overlap: float):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = ItemIndex(items, score)
-        half = min(max(index.longest, 32), 512)
         for batch in batches:
             for words in split_words(batch.column(1), PUNCTUATION, limit=1 << 19):
-                found = [hit for hit in _retrieve(words, index, half) if min(hit[4:]) >= overlap]
+                hits = (hit for length in index.lengths for hit in _retrieve(words, index, *length))
+                found = [hit for hit in hits if min(hit[4:]) >= overlap]
                 if found:
                     rows, numbers, *rest = zip(*found)
                     ids = batch.column(0).take(pa.array([words.first_row + row for row in rows]))
@@ -180,8 +199,9 @@ def find_items(documents: DataFrame, items: DataFrame, score: float = SCORE, ove
 
     Returns doc_id, item_id and, for the best passage: passage (its number),
     score (1: all words of the item), question_overlap and answer_overlap. A
-    passage has at least twice as many words as the longest item, up to 1024, and
-    starts half-way through the one before. Items without words, null texts and
+    passage has at least twice as many words as the item and starts half-way
+    through the one before; items of up to ``SHORT_ITEM`` words share passages, and
+    so do longer ones of about one length. Items without words, null texts and
     empty texts match nothing; an item without an answer is verified by its
     question alone, and the other way round. Repeated rows and other columns
     make no difference.
