@@ -44,7 +44,9 @@ def deal(documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> tuple[DataFram
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, -(-size // block_bytes))
-    return texts.select(F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block"), "doc_id", "text"), blocks
+    # Texts without an id are dealt by their words, so that they don't all meet in one block.
+    dealt_by = F.xxhash64(F.coalesce("doc_id", F.xxhash64("text")))
+    return texts.select(F.pmod(dealt_by, F.lit(blocks)).alias("block"), "doc_id", "text"), blocks
 
 
 def _cuts(keys: np.ndarray, ranges: int) -> np.ndarray:

@@ -38,7 +38,7 @@ SPREAD = 16
 #: 64-bit words of the sketch of those of a leader's shingles that a set lacks.
 SKETCH_WORDS = 4
 
-_HELD = "doc_id long, n_shingles long, same string, shingles array<long>"
+_HELD = "doc_id long, row binary, n_shingles long, same string, shingles array<long>"
 
 
 def shingle_sets(column: pa.Array, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -70,13 +70,19 @@ def _texts(table: pa.Table) -> pa.Array:
     return pa.concat_arrays(table["text"].chunks)
 
 
+def _row_key() -> Column:
+    """Never null, and equal only for rows of equal doc_id and text."""
+    doc_id, text = F.col("doc_id").cast("long").cast("string"), F.col("text").cast("string")
+    return F.unhex(F.md5(F.concat(F.coalesce(doc_id, F.lit("")), F.coalesce(F.concat(F.lit("="), text), F.lit("")))))
+
+
 def _least_overlap(size: Column | np.ndarray):
     """Shingles that a set of ``size`` shares with any set linked to it, at least."""
     return (size * SIMILARITY + 99) // 100
 
 
 def hold_shared(documents: DataFrame) -> DataFrame:
-    """Per text: doc_id, n_shingles, same and shingles.
+    """Per text: doc_id, row (its key), n_shingles, same and shingles.
 
     ``shingles`` are those that other texts hold too, or null if they are too few
     for a link. ``same`` is equal for equal sets, and null for sets of a text alone.
@@ -105,12 +111,13 @@ def hold_shared(documents: DataFrame) -> DataFrame:
         offsets = pa.array(np.concatenate([[0], np.cumsum(np.where(linked, kept, 0))]), pa.int32())
         listed = pa.ListArray.from_arrays(offsets, pa.array(value[taken]), mask=pa.array(~linked))
         return pa.Table.from_arrays(
-            [texts["doc_id"], pa.array(sizes), pa.array(same, pa.string()), listed],
-            names=["doc_id", "n_shingles", "same", "shingles"],
+            [texts["doc_id"], texts["row"], pa.array(sizes), pa.array(same, pa.string()), listed],
+            names=["doc_id", "row", "n_shingles", "same", "shingles"],
         )
 
     totals = count_keys(dealt, blocks, tally)
-    return dealt.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(hold, _HELD)
+    keyed = dealt.withColumn("row", _row_key())
+    return keyed.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(hold, _HELD)
 
 
 def prefixes(sets: DataFrame) -> DataFrame:
@@ -253,25 +260,60 @@ def link_sets(sets: DataFrame) -> DataFrame:
     return connect(labels, compare(candidates(postings, labels, followers), sets).where("linked"))
 
 
-def group_near_duplicates(documents: DataFrame) -> DataFrame:
-    """doc_id, n_shingles and component_id of each of ``documents`` (doc_id, text).
+def _copies(rows: DataFrame) -> DataFrame:
+    """``rows`` once for each ``copy`` that a hot key is spread over."""
+    return rows.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
 
-    ``component_id`` is the smallest doc_id that links reach, the text's own
-    included. Words are lower-cased and separated by ASCII white space. Null
-    texts and texts without words have no shingles and are linked to nothing, not
-    even to each other. Repeated rows are all returned. Other columns are ignored.
+
+def _copy_of(column: str) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(SPREAD)).alias("copy")
+
+
+def _group_sets(documents: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Texts linked to nothing, the others, and the distinct sets of these (same, first, component).
+
+    Texts and sets are told apart by numbers of their own, as a doc_id may be
+    null or repeated. ``first`` is the smallest doc_id and row of a set.
     """
-    held = saved(hold_shared(documents), "shared-shingles")
-    alone = held.where("shingles is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
+    held = saved(hold_shared(documents).withColumn("number", F.monotonically_increasing_id()), "shared-shingles")
     named = held.where("shingles is not null").withColumn(
-        "same", F.coalesce("same", F.concat(F.lit("own "), F.col("doc_id").cast("string")))
+        "same", F.coalesce("same", F.concat(F.lit("own "), F.col("number").cast("string")))
     )
-    first = F.min(F.struct("doc_id", F.col("n_shingles").alias("n"), "shingles")).alias("set")
-    sets = saved(named.groupBy("same").agg(first).select("same", "set.*"), "distinct-sets")
+    one = F.min(F.struct(F.col("number").alias("doc_id"), F.col("n_shingles").alias("n"), "shingles")).alias("set")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first")
+    sets = saved(named.groupBy("same").agg(one, first).select("same", "first", "set.*"), "distinct-sets")
     labels = link_sets(sets.select("doc_id", "n", "shingles"))
-    components = sets.select("same", "doc_id").join(labels, "doc_id", "left")
-    components = components.select("same", F.coalesce("component", "doc_id").alias("component_id"))
-    copies = components.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
-    members = named.select("doc_id", "n_shingles", "same", F.pmod(F.xxhash64("doc_id"), F.lit(SPREAD)).alias("copy"))
-    linked = members.join(copies, ["same", "copy"]).select("doc_id", "n_shingles", "component_id")
-    return linked.unionByName(alone)
+    components = sets.select("same", "first", "doc_id").join(labels, "doc_id", "left")
+    components = components.select("same", "first", F.coalesce("component", "doc_id").alias("component"))
+    return held.where("shingles is null"), named, components
+
+
+def group_near_duplicates(documents: DataFrame) -> DataFrame:
+    """doc_id, n_shingles and component_id of each of ``documents`` (doc_id, text).
+
+    ``component_id`` is the smallest doc_id that links reach, the text's own
+    included; it is null if none of them has one. Different texts of one doc_id
+    are grouped each for itself. Words are lower-cased and separated by ASCII
+    white space. Null texts and texts without words have no shingles and are
+    linked to nothing, not even to each other. Repeated rows are all returned.
+    Other columns are ignored.
+    """
+    alone, named, components = _group_sets(documents)
+    alone = alone.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
+    ids = components.groupBy("component").agg(F.min("first.doc_id").alias("component_id"))
+    components = components.select("same", "component", _copy_of("same")).join(_copies(ids), ["component", "copy"])
+    members = named.select("doc_id", "n_shingles", "same", _copy_of("number"))
+    linked = members.join(_copies(components.select("same", "component_id")), ["same", "copy"])
+    return linked.select("doc_id", "n_shingles", "component_id").unionByName(alone)
+
+
+def keep_first_of_groups(documents: DataFrame) -> DataFrame:
+    """One of each group of near duplicates in ``documents``: that of the smallest doc_id, null being the largest.
+
+    Rows of equal doc_id and text count as copies, also without words.
+    """
+    alone, _, components = _group_sets(documents)
+    first = components.groupBy("component").agg(F.min("first").alias("first")).select("first.row")
+    kept = saved(first.union(alone.select("row")).select(F.col("row").alias("_row")), "first-of-group")
+    keyed = documents.withColumn("_row", _row_key()).join(kept, "_row", "left_semi")
+    return keyed.dropDuplicates(["_row"]).select(*documents.columns)

@@ -28,16 +28,17 @@ def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, that of the smallest id, of each group of near duplicates; repeated rows count as copies."""
-    groups = near_duplicates.group_near_duplicates(docs)
-    first = saved(groups.where("doc_id = component_id").select("doc_id"), "first-of-group")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    return near_duplicates.keep_first_of_groups(docs)
 
 
 def reject_leaked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without those that hold a benchmark item."""
     items = decontamination.question_and_answer(read(spark, sf_dir, "benchmark"))
-    leaked = saved(decontamination.find_items(docs, items).select("doc_id").distinct(), "leaked")
-    return docs.join(leaked, "doc_id", "left_anti").select(*docs.columns)
+    # What a text holds depends on the text alone; a doc_id may be null or repeated.
+    text_hash = F.xxhash64(F.col("text").cast("string"))
+    found = decontamination.find_items(docs.select(text_hash.alias("doc_id"), "text"), items)
+    leaked = saved(found.select(F.col("doc_id").alias("_text")).distinct(), "leaked")
+    return docs.withColumn("_text", text_hash).join(leaked, "_text", "left_anti").select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
