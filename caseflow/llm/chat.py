@@ -116,14 +116,15 @@ def read_back(segments: DataFrame, template: Template = TEMPLATE) -> DataFrame:
     """Turns and learned text of formatted conversations, parsed from their segments.
 
     Segments are read in order one by one, so a conversation of any length takes
-    the memory of its longest turn.
+    the memory of its longest turn. Turns without a conv_id are one conversation.
     """
+    unread = "no conversation yet"
     schema = (
         "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, digest = None, _Digest(template)
+        current, digest = unread, _Digest(template)
 
         def row() -> list:
             values = [current, digest.turns, digest.turns_hash.hexdigest(), digest.loss_chars]
@@ -134,15 +135,16 @@ def read_back(segments: DataFrame, template: Template = TEMPLATE) -> DataFrame:
             done = []
             for conv_id, text, loss in zip(*(batch.column(k).to_pylist() for k in (0, 2, 3))):
                 if conv_id != current:
-                    if current is not None:
+                    if current is not unread:
                         done.append(row())
                     current, digest = conv_id, _Digest(template)
                 digest.add(text, loss)
             if done:
-                yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*done)], names=names)
-        if current is not None:
-            yield pa.RecordBatch.from_arrays([pa.array([value]) for value in row()], names=names)
+                yield pa.RecordBatch.from_arrays([*map(pa.array, zip(*done), types)], names=names)
+        if current is not unread:
+            yield pa.RecordBatch.from_arrays([*map(pa.array, zip(row()), types)], names=names)
 
     names = [field.split()[0] for field in schema.split(", ")]
+    types = [pa.int64() if field.endswith("long") else pa.string() for field in schema.split(", ")]
     ordered = segments.select("conv_id", "segment", "text", "loss").repartition("conv_id")
     return ordered.sortWithinPartitions("conv_id", "segment").mapInArrow(run, schema)
