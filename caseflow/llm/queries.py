@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caseflow.llm import (
+    alignment,
     decontamination,
     language_model,
     licenses,
@@ -136,3 +137,10 @@ def text_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Near-duplicate group of every document."""
     return near_duplicates.group_near_duplicates(read(spark, sf_dir, "documents"))
+
+
+def token_alignments(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Alignment of two tokenizers over every document, with a digest of its groups of tokens."""
+    aligned = alignment.align_tokenizers(read(spark, sf_dir, "documents"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    return aligned.select(*aligned.columns[:-1], digest)
