@@ -55,8 +55,18 @@ def _cuts(keys: np.ndarray, ranges: int) -> np.ndarray:
     return np.append(np.searchsorted(keys, starts), len(keys))
 
 
-def count_keys(dealt: DataFrame, blocks: int, tally: Callable[[pa.Table], list[Tally]]) -> DataFrame:
-    """Totals over all blocks of the tallies that ``tally`` makes of each block, for ``known_totals``."""
+def count_keys(
+    dealt: DataFrame,
+    blocks: int,
+    tally: Callable[[pa.Table], list[Tally]],
+    reply: Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], np.ndarray] | None = None,
+) -> DataFrame:
+    """Totals over all blocks of the tallies that ``tally`` makes of each block, for ``known_totals``.
+
+    Instead of a key's total, blocks are told what ``reply`` makes of it: a
+    function of distinct keys, their totals, and the key (its place) and the
+    block of each count sent.
+    """
     ranges = -(-blocks // BLOCKS_PER_RANGE)
     shift = np.uint64(33 - min(ranges.bit_length(), 33))
 
@@ -80,7 +90,11 @@ def count_keys(dealt: DataFrame, blocks: int, tally: Callable[[pa.Table], list[T
         counts = np.concatenate([np.frombuffer(value.as_buffer(), dtype="<u4") for value in table["counts"]])
         distinct, place = np.unique(np.concatenate(sent), return_inverse=True)
         sums = np.bincount(place, counts, minlength=len(distinct)).astype("<i8")
-        told = np.split(sums[place], np.cumsum([len(keys) for keys in sent])[:-1])
+        sizes = [len(keys) for keys in sent]
+        answers = sums
+        if reply:
+            answers = reply(distinct, sums, place, np.repeat(table["block"].to_numpy(), sizes)).astype("<i8")
+        told = np.split(answers[place], np.cumsum(sizes)[:-1])
         rows = len(sent)
         columns = [
             table["block"],

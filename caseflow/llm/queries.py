@@ -17,6 +17,7 @@ from caseflow.llm import (
     near_duplicates,
     packing,
     quality,
+    repeated_passages,
     resharding,
     secret_scan,
     toxicity,
@@ -144,3 +145,9 @@ def token_alignments(spark: SparkSession, sf_dir: str) -> DataFrame:
     aligned = alignment.align_tokenizers(read(spark, sf_dir, "documents"))
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
     return aligned.select(*aligned.columns[:-1], digest)
+
+
+def unrepeated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without passages of 13 or more words that an earlier one holds."""
+    kept = repeated_passages.remove_repeated_passages(read(spark, sf_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
