@@ -69,19 +69,43 @@ def _features(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     yield words.row[hits], np.full(len(hits), _ADDRESSED)
 
 
-def _list_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _distinct_features(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Distinct features of each text, chunk by chunk: the chunk's first text, features sorted by text, and their bounds."""
+    for words in split_words(texts, PUNCTUATION):
+        rows, hashes = (np.concatenate(part) for part in zip(*_features(words)))
+        order = np.lexsort((hashes, rows))
+        rows, hashes = rows[order], hashes[order]
+        new = np.ones(len(rows), dtype=bool)
+        new[1:] = (rows[1:] != rows[:-1]) | (hashes[1:] != hashes[:-1])
+        rows, hashes = rows[new], hashes[new]
+        yield words.first_row, hashes, np.searchsorted(rows, np.arange(words.n_rows + 1))
+
+
+def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Toxic and other texts that hold each feature."""
     for batch in batches:
-        for words in split_words(batch.column(1), PUNCTUATION):
-            rows, hashes = (np.concatenate(part) for part in zip(*_features(words)))
-            order = np.lexsort((hashes, rows))
-            rows, hashes = rows[order], hashes[order]
-            new = np.ones(len(rows), dtype=bool)
-            new[1:] = (rows[1:] != rows[:-1]) | (hashes[1:] != hashes[:-1])
-            rows, hashes = rows[new], hashes[new]
-            cuts = np.searchsorted(rows, np.arange(words.n_rows + 1))
-            listed = [hashes[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
-            toxic = batch.column(2).slice(words.first_row, words.n_rows)
-            yield pa.RecordBatch.from_arrays([toxic, pa.array(listed, pa.binary())], names=["toxic", "features"])
+        toxic = batch.column(1).to_numpy(zero_copy_only=False).astype(np.int64)
+        for first, hashes, cuts in _distinct_features(batch.column(0)):
+            own = np.repeat(toxic[first : first + len(cuts) - 1], np.diff(cuts))
+            names, at = np.unique(hashes, return_inverse=True)
+            found = np.bincount(at, own, len(names)).astype(np.int64)
+            others = np.bincount(at, minlength=len(names)) - found
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, (names.view(np.int64), found, others))), names=["feature", "toxic", "others"])
+
+
+def _list_features(known: np.ndarray):
+    """Task function: which of the sorted features ``known`` each text holds, as their places."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, hashes, cuts in _distinct_features(batch.column(0)):
+                at = np.minimum(np.searchsorted(known, hashes), max(len(known) - 1, 0)).astype("<u4")
+                held = known[at] == hashes if len(known) else np.zeros(len(hashes), dtype=bool)
+                listed = [at[a:b][held[a:b]].tobytes() for a, b in zip(cuts, cuts[1:])]
+                toxic = batch.column(1).slice(first, len(listed))
+                yield pa.RecordBatch.from_arrays([toxic, pa.array(listed, pa.binary())], names=["toxic", "features"])
+
+    return run
 
 
 def label_model(
@@ -213,9 +237,21 @@ def learn(documents: DataFrame, labels: DataFrame, usable: Column | None = None)
     sizes = {row["toxic"]: row["count"] for row in own.groupBy("toxic").count().collect()}
     mine = [own.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE) for kind in (True, False)]
     sample = F.broadcast(mine[0].union(mine[1]))
-    texts = documents.select("doc_id", F.col("text").cast("string").alias("text")).join(sample, "doc_id")
-    rows = texts.select("doc_id", "text", "toxic").mapInArrow(_list_features, "toxic boolean, features binary").collect()
-    toxic = np.array([row["toxic"] for row in rows], dtype=int)
+    texts = documents.select("doc_id", F.col("text").cast("string").alias("text")).join(sample, "doc_id").select("text", "toxic")
+    # Only features that enough texts hold, and toxic ones more often than chance, can tell; no others reach the driver.
+    each = {kind: max(size / SAMPLE, 1) for kind, size in sizes.items()}
+    share = sizes.get(True, 0) / max(sum(sizes.values()), 1)
+    counted = texts.mapInArrow(_count_features, "feature long, toxic long, others long").groupBy("feature")
+    counted = counted.agg(F.sum("toxic").alias("toxic"), F.sum("others").alias("others"))
+    toxic = F.col("toxic") * each.get(True, 1)
+    expected = share * (toxic + F.col("others") * each.get(False, 1))
+    telling = (F.col("toxic") + F.col("others") >= 3) & (toxic - expected > F.sqrt(expected + min(each.values(), default=1)))
+    listed = np.append(hash_words(" ".join(WORD_LISTS.values()), PUNCTUATION), _ADDRESSED)
+    found = counted.where(telling).select("feature").toArrow()["feature"].to_numpy().view(np.uint64)
+    known = np.unique(np.append(found, listed))
+
+    rows = texts.mapInArrow(_list_features(known), "toxic boolean, features binary").toArrow()
+    toxic = rows["toxic"].to_numpy().astype(int)
     found = np.maximum(np.bincount(toxic, minlength=2), 1)
     weights = np.array([sizes.get(False, 0) / found[0], sizes.get(True, 0) / found[1]])[toxic]
-    return fit(toxic, [np.frombuffer(row["features"], dtype=np.uint64) for row in rows], weights)
+    return fit(toxic, [known[np.frombuffer(own.as_buffer(), dtype="<u4")] for own in rows["features"]], weights)
