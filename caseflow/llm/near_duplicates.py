@@ -88,6 +88,8 @@ def hold_shared(documents: DataFrame) -> DataFrame:
     for a link. ``same`` is equal for equal sets, and null for sets of a text alone.
     """
     dealt, blocks = deal(documents)
+    # With the same columns both times, the texts are shuffled once.
+    dealt = dealt.withColumn("row", _row_key())
 
     def tally(table: pa.Table) -> list[Tally]:
         _, value = shingle_sets(_texts(table))
@@ -116,8 +118,7 @@ def hold_shared(documents: DataFrame) -> DataFrame:
         )
 
     totals = count_keys(dealt, blocks, tally)
-    keyed = dealt.withColumn("row", _row_key())
-    return keyed.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(hold, _HELD)
+    return dealt.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(hold, _HELD)
 
 
 def prefixes(sets: DataFrame) -> DataFrame:
