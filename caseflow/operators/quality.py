@@ -54,7 +54,9 @@ def rule_failure(kind: str, field: str, arg: str | None) -> Column:
     elif kind == "range":
         lo, hi = (arg or "|").split("|", 1)
         n = as_number(v)
-        fail = n.isNull() | (n < F.lit(lo).cast("decimal(38,10)")) | (n > F.lit(hi).cast("decimal(38,10)"))
+        # An end that isn't given is open.
+        low, high = (F.lit(end).try_cast("decimal(38,10)") for end in (lo, hi))
+        fail = n.isNull() | F.coalesce(n < low, F.lit(False)) | F.coalesce(n > high, F.lit(False))
     elif kind == "not_before":
         other = F.col(arg) if arg in RECORD_FIELDS else F.lit(None).cast("string")
         fail = F.coalesce(leading_date(v) < leading_date(other), F.lit(False))

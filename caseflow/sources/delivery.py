@@ -269,6 +269,14 @@ def parse_records(lines: DataFrame, block_lines: int = 4096) -> tuple[DataFrame,
     return good, bad
 
 
+def sorted_records(lines: DataFrame, block_lines: int = 4096) -> DataFrame:
+    """All records in one pass: those of ``parse_records``, and the malformed ones with a ``reason`` and no fields."""
+    c = classify_records(assemble_records(lines, block_lines))
+    well_formed = F.when(F.col("reason").isNull(), F.transform("tokens", _unquote_expr))
+    keys = ["file_name", "batch_id", "delivery_date", "record_no", "reason"]
+    return c.withColumn("vals", well_formed).select(*keys, *_fields())
+
+
 def source_record_count(lines: DataFrame, block_lines: int = 4096) -> DataFrame:
     """Per file: the original newline count, non-empty lines minus the header, and parsed records."""
     per_line = lines.groupBy("file_name").agg(
