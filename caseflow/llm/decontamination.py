@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from caseflow.llm.storage import saved
 from caseflow.llm.words import PUNCTUATION, Words, hash_words, mix, split_words
 
 #: Items per index. A larger benchmark is handled index by index, so an index always fits a task.
@@ -63,25 +64,53 @@ def _runs(hashes: np.ndarray, size: int) -> np.ndarray:
     return np.unique(value)
 
 
-def _passage_lengths(sizes: np.ndarray) -> list[tuple[int, np.ndarray]]:
-    """Half a passage's words, at least those of the longest item it is for, and which items (a mask) that are."""
+class Statistics(NamedTuple):
+    """All items, whichever index they are in: the words of each, sorted words (hashes) and how many items hold them."""
+
+    sizes: np.ndarray
+    words: np.ndarray
+    holding: np.ndarray
+
+
+def _passage_lengths(sizes: np.ndarray, all_sizes: np.ndarray) -> list[tuple[int, np.ndarray]]:
+    """Half a passage's words, at least those of the longest item it is for, and which of the items (a mask) that are."""
     lengths, low, high = [], -1, SHORT_ITEM
     while low < sizes.max(initial=0):
         own = (sizes > low) & (sizes <= high)
         if own.any():
-            lengths.append((max(int(sizes[own].max()), 32), own))
+            longest = all_sizes[(all_sizes > low) & (all_sizes <= high)].max()
+            lengths.append((max(int(longest), 32), own))
         low, high = high, 2 * high
     return lengths
 
 
+def _item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number of words and distinct words of each item, in the same part."""
+    for batch in batches:
+        texts = zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())
+        found = [np.concatenate([hash_words(text, PUNCTUATION) for text in pair]) for pair in texts]
+        words = pa.array([np.unique(own).view(np.int64) for own in found], pa.list_(pa.int64()))
+        sizes = pa.array([len(own) for own in found], pa.int64())
+        yield pa.RecordBatch.from_arrays([batch.column(0), sizes, words], names=["part", "size", "words"])
+
+
 class ItemIndex:
     """BM25 index of benchmark items (item_id, question, answer).
 
     Weights are divided by the item's score against itself, so that 1 is the
-    score of a passage that holds all of an item's words.
+    score of a passage that holds all of an item's words. How rare a word is and
+    how long an item are judged by ``statistics``, so that scores don't depend on
+    which items share an index.
     """
 
-    def __init__(self, items: list[tuple[int, str, str]], score: float = SCORE, k1: float = 1.2, b: float = 0.75):
+    def __init__(
+        self,
+        items: list[tuple[int, str, str]],
+        statistics: Statistics,
+        score: float = SCORE,
+        k1: float = 1.2,
+        b: float = 0.75,
+    ):
         self.ids = np.array([item[0] for item in items], dtype=np.int64)
         questions = [hash_words(item[1] or "", PUNCTUATION) for item in items]
         answers = [hash_words(item[2] or "", PUNCTUATION) for item in items]
@@ -90,14 +119,14 @@ class ItemIndex:
         self.answers = [np.unique(words) for words in answers]
         texts = [np.concatenate(pair) for pair in zip(questions, answers)]
         sizes = np.array([len(text) for text in texts], dtype=float)
-        self.lengths = _passage_lengths(sizes.astype(int))
+        self.lengths = _passage_lengths(sizes.astype(int), statistics.sizes)
         item = np.repeat(np.arange(len(items)), sizes.astype(int))
         self.vocabulary, word = np.unique(np.concatenate([np.zeros(0, np.uint64), *texts]), return_inverse=True)
         pairs, counts = np.unique(np.stack([word, item]), axis=1, return_counts=True)
         word, item = pairs
-        holding = np.bincount(word, minlength=len(self.vocabulary))
-        rarity = np.log1p((len(items) - holding + 0.5) / (holding + 0.5))
-        length = k1 * (1 - b + b * sizes / max(sizes.mean() if len(sizes) else 1, 1))
+        holding = statistics.holding[np.searchsorted(statistics.words, self.vocabulary)]
+        rarity = np.log1p((len(statistics.sizes) - holding + 0.5) / (holding + 0.5))
+        length = k1 * (1 - b + b * sizes / max(statistics.sizes.mean() if len(sizes) else 1, 1))
         weight = rarity[word] * counts * (k1 + 1) / (counts + length[item])
         weight /= np.bincount(item, weight, minlength=len(items))[item]
         self.items = _postings(word, item, weight, len(self.vocabulary))
@@ -176,11 +205,11 @@ def _retrieve(
             yield row, k, passage - int(first_half[row]), float(scores[k]), float(held), float(answered)
 
 
-def _search(items: list[tuple[int, str, str]], score: float, overlap: float):
+def _search(items: list[tuple[int, str, str]], statistics: Statistics, score: float, overlap: float):
     """Task function: items held by each document, passage by passage."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = ItemIndex(items, score)
+        index = ItemIndex(items, statistics, score)
         for batch in batches:
             for words in split_words(batch.column(1), PUNCTUATION, limit=1 << 19):
                 hits = (hit for length in index.lengths for hit in _retrieve(words, index, *length))
@@ -212,12 +241,21 @@ def find_items(documents: DataFrame, items: DataFrame, score: float = SCORE, ove
     ).where(F.col("item_id").isNotNull() & (F.concat("question", "answer").rlike("[0-9A-Za-z\\x{80}-\\x{10FFFF}]")))
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     groups = max(1, -(-own.count() // INDEX_ITEMS))
+    part = F.pmod(F.xxhash64("item_id", "question"), F.lit(groups)).alias("part")
+    own = own.distinct().select("*", part)
+    words = saved(own.select("part", "question", "answer").mapInArrow(_item_words, "part long, size long, words array<long>"), "item-words")
+    sizes = words.select("size").toArrow()["size"].to_numpy()
+    held = words.select("part", F.explode("words").alias("word"))
+    holding = held.groupBy("word").agg(F.count("*").alias("holding"), F.collect_set("part").alias("parts"))
     found = []
     for k in range(groups):
-        mine = own.where(F.pmod(F.xxhash64("item_id", "question"), F.lit(groups)) == k).distinct()
-        listed = [tuple(row) for row in mine.orderBy("item_id", "question", "answer").collect()]
+        listed = [tuple(row) for row in own.where(F.col("part") == k).drop("part").orderBy("item_id", "question", "answer").collect()]
         if listed:
-            found.append(texts.mapInArrow(_search(listed, score, overlap), _FOUND))
+            mine = holding.where(F.array_contains("parts", F.lit(k).cast("long"))).select("word", "holding").toArrow()
+            names = mine["word"].to_numpy().view(np.uint64)
+            order = np.argsort(names)
+            statistics = Statistics(sizes, names[order], mine["holding"].to_numpy()[order])
+            found.append(texts.mapInArrow(_search(listed, statistics, score, overlap), _FOUND))
     if not found:
         return texts.sparkSession.createDataFrame([], _FOUND)
     hit = F.struct("passage", "score", "question_overlap", "answer_overlap")
