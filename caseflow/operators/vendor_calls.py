@@ -12,7 +12,7 @@ third of all rows is still spread over tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 METRICS = [
@@ -59,3 +59,35 @@ def merge_calls(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
 def upsert_vendor_calls(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
     """The published table: one row per key, columns as loaded."""
     return merge_calls(current, incoming).select(*OUTPUT)
+
+
+def monthly_report(days: DataFrame) -> DataFrame:
+    """Service figures per vendor and calendar month, from one row per vendor and day.
+
+    Averages are weighted by the day's inbound calls, so that busy days count more;
+    days without the metric or without calls are left out, and so is an
+    abandonment outside 0 to 100. ``days_missing`` are days without a row between
+    the vendor's first and last day.
+    """
+    calls = F.when(F.col("inbound_calls") >= 1, F.col("inbound_calls").cast("double"))
+
+    def average(name: str, usable: Column = F.lit(True)) -> Column:
+        weight = F.when(F.col(name).isNotNull() & ~F.isnan(name) & usable, calls)
+        return F.try_divide(F.sum(F.col(name) * weight), F.sum(weight)).alias(name)
+
+    months = days.groupBy("vendor", F.trunc("call_date", "month").alias("month_start")).agg(
+        F.count(F.lit(1)).alias("days_reported"),
+        F.min("call_date").alias("first"),
+        F.max("call_date").alias("last"),
+        F.sum("outbound_calls").alias("outbound_calls"),
+        F.sum("inbound_calls").alias("inbound_calls"),
+        average("asa_time"),
+        average("abandonment_rate_pct", F.col("abandonment_rate_pct").between(0, 100)),
+        average("avg_handle_talk_time"),
+        F.max(F.when(~F.isnan("max_hold_time"), F.col("max_hold_time"))).alias("max_hold_time"),
+    )
+    vendor = Window.partitionBy("vendor")
+    begin = F.greatest("month_start", F.min("first").over(vendor))
+    end = F.least(F.last_day("month_start"), F.max("last").over(vendor))
+    missing = (F.date_diff(end, begin) + 1 - F.col("days_reported")).cast("bigint").alias("days_missing")
+    return months.select("vendor", "month_start", "days_reported", missing, *METRICS)

@@ -19,3 +19,8 @@ def upsert_vendor_calls(spark: SparkSession, root: str, warehouse: str | None =
     table = f"{warehouse or default_warehouse(spark, root, 'vendor_calls')}/vendor_call_data"
     merged = vc.merge_calls(snapshots.latest(spark, table), tables.vendor_calls(spark, root))
     return snapshots.publish(spark, table, merged).select(*vc.OUTPUT)
+
+
+def vendor_call_report(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly service report per vendor from the corrected daily metrics."""
+    return vc.monthly_report(vc.upsert_vendor_calls(None, tables.vendor_calls(spark, root)))
