@@ -32,6 +32,16 @@ def _forecast(spark, rows):
     return spark.createDataFrame(rows, tables.FORECAST_PLAN)
 
 
+def _cases_by_grain(spark, root, year):
+    """Cases received in ``year``, once for each month, drug as delivered and hub that they stand under."""
+    grains = set()
+    for case in tables.case_extract(spark, root).collect():
+        received = case.file_receipt_date_time
+        if received and received.year == year and case.case_sub_status != "Case Created in Error":
+            grains.add((case.case_id, received.month, case.drug, (case.external_source or "").strip(" ") or "unknown"))
+    return len(grains) or None
+
+
 def _join_by_grain(spark, root, raw_drug):
     """The report, put together grain by grain from its three parts."""
     cases, plan = tables.case_extract(spark, root), tables.forecast_plan(spark, root)
@@ -64,7 +74,7 @@ def test_parts_match_sql(spark, name):
     assert_same(fr.forecast_accuracy(spark, root), con, fr.FORECAST_ACCURACY_SQL)
     for year in (2025, 2030):
         assert_same(fr.control_distinct_cases(spark, root, year), con, fr.control_distinct_cases_sql(year))
-        assert_same(fr.control_grouped_total(spark, root, year), con, fr.control_grouped_total_sql(year))
+        assert fr.control_grouped_total(spark, root, year).first().grouped_total == _cases_by_grain(spark, root, year)
         assert_same(fr.control_null_drug_cases(spark, root, year), con, fr.control_null_drug_cases_sql(year))
 
 
