@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseflow.functions.normalize import alnum_upper, digits, email_key, name_key, non_blank
-from caseflow.operators.sequence import previous_and_running_max
 
 DEFAULT_KEYWORDS = ["JAIL", "CORRECTIONAL", "DETENTION", "PRISON"]
 ACTIVE_STATUSES = ["Active", "ACTIVE"]
@@ -602,23 +601,42 @@ def eligibility_scan(b: DataFrame) -> DataFrame:
     """Each eligibility window with the previous window's end and the latest end of all earlier ones.
 
     Per patient, windows are ordered by start, case id, then end (NULL last).
-    The scan is range-partitioned rather than windowed by patient, so a patient
+    Rows are only ordered within a patient's start date; what earlier dates end
+    with comes from a summary of one row per patient and date, so a patient
     holding a large share of all rows is still split over many tasks.
     """
-    w = _windows(b).withColumn("_end_day", F.unix_date("eligibility_end_date").cast("double"))
-    order = [
-        F.col("eligibility_start_date").asc(),
-        F.col("case_id").asc(),
-        F.col("eligibility_end_date").asc_nulls_last(),
-    ]
-    s = previous_and_running_max(w, "patient_id", order, "_end_day")
-    return s.select(
+    w = _windows(b)
+    end = F.col("eligibility_end_date")
+    within = Window.partitionBy("patient_id", "eligibility_start_date").orderBy("case_id", end.asc_nulls_last())
+    earlier = Window.partitionBy("_patient").orderBy("_start")
+    before = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    dates = (
+        w.groupBy(F.col("patient_id").alias("_patient"), F.col("eligibility_start_date").alias("_start"))
+        .agg(
+            F.max_by(end, F.struct("case_id", end.isNull(), end)).alias("_last_end"),
+            F.max(end).alias("_max_end"),
+        )
+        .select(
+            "_patient",
+            "_start",
+            F.lag("_last_end").over(earlier).alias("_carried_end"),
+            F.max("_max_end").over(before).alias("_carried_max"),
+        )
+    )
+    same_date = F.col("patient_id").eqNullSafe(F.col("_patient")) & (F.col("eligibility_start_date") == F.col("_start"))
+    ordered = w.select(
+        "*",
+        F.row_number().over(within).alias("_place"),
+        F.lag(end).over(within).alias("_prev_end"),
+        F.max(end).over(within.rowsBetween(Window.unboundedPreceding, -1)).alias("_prior_max"),
+    )
+    return ordered.join(dates, same_date).select(
         "patient_id",
         "case_id",
         "eligibility_start_date",
         "eligibility_end_date",
-        F.date_from_unix_date(F.col("prev_val").cast("int")).alias("prev_end"),
-        F.date_from_unix_date(F.col("max_prior").cast("int")).alias("max_prior_end"),
+        F.when(F.col("_place") == 1, F.col("_carried_end")).otherwise(F.col("_prev_end")).alias("prev_end"),
+        F.greatest("_prior_max", "_carried_max").alias("max_prior_end"),
     )
 
 

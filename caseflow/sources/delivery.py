@@ -269,12 +269,15 @@ def parse_records(lines: DataFrame, block_lines: int = 4096) -> tuple[DataFrame,
     return good, bad
 
 
-def sorted_records(lines: DataFrame, block_lines: int = 4096) -> DataFrame:
-    """All records in one pass: those of ``parse_records``, and the malformed ones with a ``reason`` and no fields."""
+def sorted_records(lines: DataFrame, block_lines: int = 4096, details: tuple[str, ...] = ()) -> DataFrame:
+    """All records in one pass: those of ``parse_records``, and the malformed ones with a ``reason`` and no fields.
+
+    ``details`` names further columns of ``classify_records`` to keep.
+    """
     c = classify_records(assemble_records(lines, block_lines))
     well_formed = F.when(F.col("reason").isNull(), F.transform("tokens", _unquote_expr))
     keys = ["file_name", "batch_id", "delivery_date", "record_no", "reason"]
-    return c.withColumn("vals", well_formed).select(*keys, *_fields())
+    return c.withColumn("vals", well_formed).select(*keys, *details, *_fields())
 
 
 def source_record_count(lines: DataFrame, block_lines: int = 4096) -> DataFrame:

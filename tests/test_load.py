@@ -237,32 +237,82 @@ def _published(loader):
     return [sorted(map(str, t.collect())) for t in (loader.result(), loader.history_result(), loader.dimension_result())]
 
 
-def test_load_stopped_at_any_step_ends_as_an_unbroken_one(spark, scratch):
-    lines = _lines(spark, _two_weeks())
-    whole = DeliveryLoad(spark, f"{scratch}/whole", _rules(spark))
-    whole.run(lines)
+class Stopped(Exception):
+    pass
+
 
-    class Stopped(Exception):
-        pass
+def _stop_at(loader, step, after=False):
+    unbroken = getattr(loader, step)
 
-    for step in ("check_counts", "merge", "dimension"):
-        loader = DeliveryLoad(spark, f"{scratch}/{step}", _rules(spark))
-        calls, unbroken = [], getattr(loader, step)
+    def stop(*args, **kwargs):
+        if after:
+            unbroken(*args, **kwargs)
+        raise Stopped
 
-        def stop(*args, unbroken=unbroken, calls=calls, **kwargs):
-            calls.append(1)
-            if len(calls) == (1 if step == "dimension" else 2):
-                raise Stopped
-            return unbroken(*args, **kwargs)
+    setattr(loader, step, stop)
 
-        setattr(loader, step, stop)
+
+@pytest.mark.parametrize(
+    "backlog, stops",
+    [
+        (2, [("stage_files", True), ("publish_dimension", False)]),
+        (1, [("check_counts", False), ("merge", False), ("publish_dimension", False)]),
+    ],
+)
+def test_load_stopped_at_any_step_ends_as_an_unbroken_one(spark, scratch, backlog, stops):
+    """Two deliveries, loaded one after the other or at once, with a stop in the last load."""
+    weeks = _two_weeks()
+    lines = _lines(spark, weeks)
+    whole = DeliveryLoad(spark, f"{scratch}/whole", _rules(spark))
+    whole.run(lines)
+    for step, after in stops:
+        path = f"{scratch}/{step}-{after}"
+        if backlog == 1:
+            DeliveryLoad(spark, path, _rules(spark)).run(_lines(spark, weeks[:1]))
+        loader = DeliveryLoad(spark, path, _rules(spark))
+        _stop_at(loader, step, after)
         with pytest.raises(Stopped):
             loader.run(lines)
-        again = DeliveryLoad(spark, f"{scratch}/{step}", _rules(spark))
+        again = DeliveryLoad(spark, path, _rules(spark))
         again.run(lines)
         assert _published(again) == _published(whole), step
 
 
+def test_log_shows_where_a_rerun_stopped(spark, scratch):
+    lines = _lines(spark, _two_weeks())
+    loader = DeliveryLoad(spark, scratch, _rules(spark))
+    loader.run(lines)
+    _stop_at(loader, "merge")
+    with pytest.raises(Stopped):
+        loader.load_batch("05130001")
+    log = {r.batch_id: (r.batch_seq, r.stg_status, r.stage_count, r.quality_check, r.stageidim, r.stage_dimtofact) for r in loader.process_log().collect()}
+    assert log == {
+        "05060001": (1, "SUCCESS", 1, "SUCCESS", "SUCCESS", "SUCCESS"),
+        "05130001": (2, "SUCCESS", 2, "SUCCESS", "FAILED", "FAILED"),
+    }
+    times = {r.batch_id: (r.stg_start_dt, r.stg_end_dt) for r in loader.process_log().collect()}
+    assert times["05060001"][0] < times["05060001"][1] <= times["05130001"][0] < times["05130001"][1]
+
+
+def test_new_content_under_an_old_name_replaces_the_old(spark, scratch):
+    # Made-up deliveries: the first file is sent again under its own name, with another drug and one more case.
+    first, second = _two_weeks()
+    dates = ["2026-05-01 10:00:00", "2026-05-02", "2027-05-01"]
+    mended = _file(first[0][0], [["A", "1", "HUB-A", "", *dates], ["D", "4", "HUB-A", "W", *dates]])
+    loader = DeliveryLoad(spark, f"{scratch}/a", _rules(spark))
+    loader.run(_lines(spark, [first, second]))
+    counts = f"{scratch}/a/report/exception_counts"
+    change = lambda: {r.batch_id: r.difference for r in spark.read.parquet(counts).filter("qc_rule_no = '3'").collect()}
+    assert set(change().values()) == {0}
+    loader.run(_lines(spark, [mended, second]))
+    fresh = DeliveryLoad(spark, f"{scratch}/b", _rules(spark))
+    fresh.run(_lines(spark, [mended, second]))
+    assert _published(loader) == _published(fresh)
+    assert {r.case_id for r in loader.result().collect()} == {"A", "B", "D"}
+    # The next delivery's report compares with the mended one.
+    assert sorted(change().values()) == [-1, 1]
+
+
 def test_resend_clears_what_it_replaces(spark, scratch):
     # Made-up deliveries: the first has a record without a drug; one resend mends it, another has no good record.
     name = "case_delivery_HUB-A_20260505_05060001_p000"
