@@ -44,6 +44,56 @@ def rule_precision(flags: DataFrame, outcomes: DataFrame) -> DataFrame:
     )
 
 
+#: Standard deviations to either side of a 95% interval.
+Z = 1.96
+
+
+def false_positive_rates(scorecard: DataFrame, queue: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Estimated share of wrong alerts overall, per tier and per rule, with a 95% interval.
+
+    Alerts are the scored cases above the lowest tier. Only cases that the audit
+    ``queue`` chose count as reviewed, since other reviews are no fair sample. The
+    queue takes but a part of some tiers, so a reviewed case stands for as many
+    as its tier has cases to a reviewed one. The interval is Wilson's, for a
+    sample of the size that these uneven weights are worth.
+    """
+    chosen = queue.select("case_id").distinct().join(latest_labels(outcomes), "case_id")
+    cases = scorecard.filter(F.col("tier").isin("CRITICAL", "HIGH", "MEDIUM")).join(chosen, "case_id", "left")
+    # One row per tier.
+    tiers = cases.groupBy("tier").agg(F.try_divide(F.count(F.lit(1)), F.count("label")).alias("weight"))
+    group = lambda grouping, name: F.struct(F.lit(grouping).alias("grouping"), name.alias("group_name"))
+    rules = F.transform(F.array_distinct("rules"), lambda rule: group("rule", rule))
+    groups = F.concat(F.array(group("all", F.lit("all")), group("tier", F.col("tier"))), rules)
+    member = cases.join(F.broadcast(tiers), "tier").select(
+        F.explode(groups).alias("g"), "label", F.when(F.col("label").isNotNull(), F.col("weight")).alias("w")
+    )
+    sums = member.groupBy("g").agg(
+        F.count(F.lit(1)).alias("cases"),
+        F.count("label").alias("reviewed"),
+        F.count_if(~F.col("label")).alias("false_positives"),
+        F.sum("w").alias("w"),
+        F.sum(F.col("w") * F.col("w")).alias("w2"),
+        F.sum(F.when(~F.col("label"), F.col("w"))).alias("wrong"),
+    )
+    none, every = F.col("false_positives") == 0, F.col("false_positives") == F.col("reviewed")
+    rate = F.when(none, 0.0).when(every, 1.0).otherwise(F.col("wrong") / F.col("w"))
+    rated = sums.withColumn("rate", F.when(F.col("reviewed") > 0, rate)).withColumn("n", F.col("w") * F.col("w") / F.col("w2"))
+    p, n = F.col("rate"), F.col("n")
+    middle = p + Z**2 / (2 * n)
+    spread = Z * F.sqrt(p * (1 - p) / n + Z**2 / (4 * n * n))
+    reviewed = F.col("reviewed") > 0
+    return rated.select(
+        "g.grouping",
+        "g.group_name",
+        "cases",
+        "reviewed",
+        "false_positives",
+        F.col("rate").alias("false_positive_rate"),
+        F.when(reviewed & none, 0.0).when(reviewed, (middle - spread) / (1 + Z**2 / n)).alias("rate_low"),
+        F.when(reviewed & every, 1.0).when(reviewed, (middle + spread) / (1 + Z**2 / n)).alias("rate_high"),
+    )
+
+
 def reweight_rules(config: DataFrame, precision: DataFrame) -> DataFrame:
     """points x precision / mean precision, rounded half away from zero; unchanged without data."""
     mean = precision.agg(F.avg("precision")).scalar()

@@ -59,6 +59,17 @@ def weights_and_thresholds(settings: DataFrame) -> dict[str, dict[str, tuple[Dec
     }
 
 
+def live_config(settings: DataFrame, name: str = DEFAULT) -> tuple[dict[str, int], dict[str, dict[str, int | Decimal]]]:
+    """Points and detector parameters by rule of one configuration, as scoring takes them.
+
+    Flags carry whole points, so fractions are rounded to the nearest.
+    """
+    rules = weights_and_thresholds(settings.filter(F.col("config_name") == name)).get(name)
+    if rules is None:
+        raise ValueError(f"no rule configuration named {name!r}")
+    return {rule: round(points) for rule, (points, _) in rules.items()}, {rule: own for rule, (_, own) in rules.items()}
+
+
 def compare_rule_configs(b: DataFrame, zip_state: DataFrame, outcomes: DataFrame, settings: DataFrame) -> DataFrame:
     """Alerts and confirmed fraud of each configuration of ``settings`` over the current cases ``b``.
 

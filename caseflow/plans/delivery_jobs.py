@@ -2,9 +2,9 @@
 
 The parsing and quality queries are computed over the whole ``delivery_lines``
 table at once (each is a handful of shuffles, whatever the number of batches).
-The load itself runs batch by batch through :class:`DeliveryLoad`, keeping its
+The load itself runs through :class:`DeliveryLoad`, keeping its
 tables under a warehouse folder (by default under ``spark.checkpoint.dir``);
-rerunning resumes after the last finished batch.
+rerunning loads only what is new, changed or unfinished.
 """
 
 from __future__ import annotations
@@ -13,15 +13,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow.operators import quality as qc
+from caseflow.plans import snapshots
 from caseflow.plans.delivery_load import DeliveryLoad
 from caseflow.plans.warehouse import default_warehouse
 from caseflow.sources import delivery as dv
 from caseflow.sources import raw_files, tables
 
 
-def standardize_delivery(spark: SparkSession, root: str) -> DataFrame:
-    """Lines of all delivered raw files, in UTF-8 and under cleaned column names."""
-    return raw_files.standardized_lines(tables.delivery_files(spark, root))
+def standardize_delivery(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Lines of all delivered raw files, in UTF-8 and under cleaned column names.
+
+    Files that can't be read safely go to ``set_aside``, with the reason.
+    """
+    files = tables.delivery_files(spark, root)
+    wh = _wh(spark, root, warehouse, "standardize")
+    raw_files.set_aside_files(files).write.mode("overwrite").parquet(f"{wh}/set_aside")
+    return raw_files.standardized_lines(files)
 
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
@@ -110,18 +117,27 @@ def weekly_exception_report(
 ) -> DataFrame:
     """Writes the detail, count and new-case tables per batch to the report and outbound folders."""
     ev, rules = _evaluated(spark, root)
-    detail = qc.exceptions(ev, rules)
-    delta = qc.count_delta(qc.rule_history(ev, rules), rules)
-    new = qc.new_exceptions(ev, rules)
     wh = _wh(spark, root, warehouse, "report")
-    for base in (report_dir or f"{wh}/report", outbound_dir or f"{wh}/outbound"):
-        for name, df in (("exception_detail", detail), ("exception_counts", delta), ("new_exceptions", new)):
-            df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{base}/{name}")
-    return qc.weekly_summary(ev, detail, delta, new)
+    tables_of_report = {
+        "exception_detail": qc.exceptions(ev, rules),
+        "exception_counts": qc.count_delta(qc.rule_history(ev, rules), rules),
+        "new_exceptions": qc.new_exceptions(ev, rules),
+    }
+    batches = ev.select("batch_id").distinct().collect()
+    here = F.col("batch_id").isin(*[b.batch_id for b in batches])
+    report, outbound = report_dir or f"{wh}/report", outbound_dir or f"{wh}/outbound"
+    written = {}
+    for name, df in tables_of_report.items():
+        snapshots.replace_parts(df, f"{report}/{name}", batches)
+        if batches:
+            df = spark.read.schema(df.schema).parquet(f"{report}/{name}").filter(here)
+        snapshots.replace_parts(df, f"{outbound}/{name}", batches)
+        written[name] = df
+    return qc.weekly_summary(ev, *written.values())
 
 
 def delivery_load(spark: SparkSession, root: str, warehouse: str | None = None) -> DeliveryLoad:
-    """The batch-by-batch load over the folder's deliveries, run (or resumed) to the end."""
+    """The load over the folder's deliveries, run (or resumed) to the end."""
     loader = DeliveryLoad(spark, _wh(spark, root, warehouse, "load"), tables.qc_rules(spark, root))
     loader.run(_lines(spark, root))
     return loader

@@ -31,16 +31,23 @@ def _warehouse(spark: SparkSession, root: str, warehouse: str | None) -> str:
 
 
 def write_flags(
-    spark: SparkSession, root: str, warehouse: str | None = None, scored_at: dt.datetime | None = None, config: DataFrame | None = None
+    spark: SparkSession,
+    root: str,
+    warehouse: str | None = None,
+    scored_at: dt.datetime | None = None,
+    config_name: str = tuning.DEFAULT,
 ) -> DataFrame:
-    """Run every active detector once over the current cases and replace the flag table."""
+    """Run every active detector once over the current cases and replace the flag table.
+
+    Points and thresholds are those of ``config_name`` in the rule configuration table.
+    """
     wh = _warehouse(spark, root, warehouse)
+    points, thresholds = tuning.live_config(rule_config(spark, root), config_name)
     # Current versions are selected once and shared by every detector branch of
     # the flag job (columnar cache, spilling to disk; rebuilt from lineage if lost).
     b = d.base_active(tables.case_extract(spark, root)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        cfg = config if config is not None else sc.rule_config(spark)
-        flags = sc.case_flags(b, tables.zip_state(spark, root), cfg, scored_at or _now())
+        flags = sc.case_flags(b, tables.zip_state(spark, root), sc.rule_config(spark, points), scored_at or _now(), thresholds)
         path = f"{wh}/case_flags"
         flags.write.mode("overwrite").parquet(path)
     finally:
@@ -48,8 +55,8 @@ def write_flags(
     return spark.read.schema(sc.FLAG_SCHEMA).parquet(path)
 
 
-def refresh_case_flags(spark: SparkSession, root: str) -> DataFrame:
-    return write_flags(spark, root)
+def refresh_case_flags(spark: SparkSession, root: str, config_name: str = tuning.DEFAULT) -> DataFrame:
+    return write_flags(spark, root, config_name=config_name)
 
 
 def case_scorecard(spark: SparkSession, root: str) -> DataFrame:
@@ -88,6 +95,12 @@ def rule_precision(spark: SparkSession, root: str) -> DataFrame:
     return cal.rule_precision(write_flags(spark, root), tables.case_outcomes(spark, root))
 
 
+def false_positive_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Share of wrong alerts per risk tier and per rule, estimated from the audit queue's reviewed cases."""
+    card = sc.case_scorecard(write_flags(spark, root))
+    return cal.false_positive_rates(card, sc.audit_queue(card), tables.case_outcomes(spark, root))
+
+
 def reweight_rules(spark: SparkSession, root: str) -> DataFrame:
     precision = rule_precision(spark, root)
     return cal.reweight_rules(sc.rule_config(spark), precision)

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import datetime as dt
 import itertools
+import os
 from collections import defaultdict
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from caseflow.operators import load as ld
 from caseflow.operators import quality as qc
 from caseflow.operators import vendor_calls as vc
+from caseflow.plans import delivery_jobs
 from caseflow.plans.delivery_load import DeliveryLoad
 from caseflow.sources import delivery as dv
 from caseflow.sources import tables
@@ -327,3 +329,26 @@ def test_resend_clears_what_it_replaces(spark, scratch):
     assert [r.drug for r in loader.result().collect()] == ["X"]
     loader.load_file(_lines(spark, [_file(f"{name}_resend.tsv", [["A", "too short"]])]))
     assert loader.result().isEmpty()
+
+
+def test_exception_report_covers_every_batch_and_drops_what_was_mended(spark, scratch):
+    # Made-up deliveries: the first has a record without a drug, which a later version of the file mends.
+    first, second = _two_weeks()
+    faulty = _file(first[0][0], [["A", "1", "HUB-A", "", "2026-05-01 10:00:00", "2026-05-02", "2027-05-01"]])
+    for name, files in (("before", [faulty, second]), ("after", [first, second])):
+        root = f"{scratch}/{name}"
+        _rules(spark).write.parquet(f"{root}/qc_rules.parquet")
+        _lines(spark, files).write.parquet(f"{root}/delivery_lines.parquet")
+    found = {}
+    for name in ("before", "after"):
+        summary = delivery_jobs.weekly_exception_report(spark, f"{scratch}/{name}", f"{scratch}/w")
+        found[name] = {r.batch_id: (r.exception_rows, r.net_difference, r.new_exception_cases) for r in summary.collect()}
+        for folder in ("report", "outbound"):
+            for table in ("exception_detail", "exception_counts", "new_exceptions"):
+                written = os.listdir(f"{scratch}/w/{folder}/{table}")
+                assert {"batch_id=05060001", "batch_id=05130001"} <= set(written)
+            assert spark.read.parquet(f"{scratch}/w/{folder}/exception_detail").count() == (name == "before")
+    assert found == {
+        "before": {"05060001": (1, 1, 1), "05130001": (0, -1, 0)},
+        "after": {"05060001": (0, 0, 0), "05130001": (0, 0, 0)},
+    }

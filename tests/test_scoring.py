@@ -114,6 +114,57 @@ def test_precision_and_reweight(spark):
     assert w["R-300"] == (10, None, 10)
 
 
+def test_false_positive_rates_by_hand(spark):
+    # Made-up scores and reviews: 2 of 4 medium cases and both high ones were in the audit queue.
+    card = spark.createDataFrame(
+        [("H1", "HIGH", ["R-401"]), ("H2", "HIGH", ["R-401", "R-310"]), ("L", "LOW", ["R-300"])]
+        + [(f"M{i}", "MEDIUM", ["R-310"]) for i in range(4)]
+        + [("C", "CRITICAL", ["R-100"])],
+        "case_id string, tier string, rules array<string>",
+    )
+    queue = spark.createDataFrame([("H1",), ("H2",), ("M0",), ("M1",), ("C",)], "case_id string")
+    reviews = [("H1", True), ("H2", False), ("M0", False), ("M1", True), ("M2", False), ("L", False)]
+    outcomes = spark.createDataFrame([(c, v, RUN, "I1") for c, v in reviews], tables.CASE_OUTCOMES)
+    got = {(r.grouping, r.group_name): r for r in cal.false_positive_rates(card, queue, outcomes).collect()}
+    counts = {key: (r.cases, r.reviewed, r.false_positives) for key, r in got.items()}
+    assert counts == {
+        ("all", "all"): (7, 4, 2),
+        ("tier", "CRITICAL"): (1, 0, 0),
+        ("tier", "HIGH"): (2, 2, 1),
+        ("tier", "MEDIUM"): (4, 2, 1),
+        ("rule", "R-100"): (1, 0, 0),
+        ("rule", "R-310"): (5, 3, 2),
+        ("rule", "R-401"): (2, 2, 1),
+    }
+    # Weights: 1 for a high case, 2 for a medium one.
+    assert got["rule", "R-310"].false_positive_rate == pytest.approx(3 / 5)
+    assert got["tier", "CRITICAL"].false_positive_rate is got["tier", "CRITICAL"].rate_low is None
+    r = got["tier", "HIGH"]
+    assert (r.rate_low, r.rate_high) == (pytest.approx(0.0945, abs=1e-4), pytest.approx(0.9055, abs=1e-4))
+
+
+def test_false_positive_interval_covers_the_true_rate(spark):
+    """Many simulated audits: every tenth medium case is reviewed, and 30% of those are false; of the high ones, 10%."""
+    import random
+
+    rnd = random.Random(3)
+    cards, queues, reviews = [], [], []
+    for trial in range(60):
+        for i in range(600):
+            tier, chance = ("HIGH", 0.1) if i < 100 else ("MEDIUM", 0.3)
+            case = f"{trial}-{i}"
+            cards.append((case, tier, [f"T{trial}"]))
+            if tier == "HIGH" or rnd.random() < 0.1:
+                queues.append((case,))
+                reviews.append((case, rnd.random() >= chance, RUN, "I1"))
+    card = spark.createDataFrame(cards, "case_id string, tier string, rules array<string>")
+    queue = spark.createDataFrame(queues, "case_id string")
+    rates = cal.false_positive_rates(card, queue, spark.createDataFrame(reviews, tables.CASE_OUTCOMES))
+    true_rate = (100 * 0.1 + 500 * 0.3) / 600
+    covered = [r.rate_low <= true_rate <= r.rate_high for r in rates.filter("grouping = 'rule'").collect()]
+    assert len(covered) == 60 and sum(covered) >= 52
+
+
 def test_feature_matrix_and_model(spark):
     root = tables_dir("sf0.01")
     b = d.base_active(tables.case_extract(spark, root))

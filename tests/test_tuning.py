@@ -7,6 +7,7 @@ from caseflow.operators import calibration as cal
 from caseflow.operators import detectors as d
 from caseflow.operators import scoring as sc
 from caseflow.operators import tuning
+from caseflow.plans import scoring_jobs
 from caseflow.sources import tables
 
 from conftest import tables_dir
@@ -62,3 +63,25 @@ def test_comparison_matches_flags_of_each_configuration(spark):
         assert (r.labelled_alerts, r.confirmed_alerts, r.missed_confirmed) == (len(labelled), sum(labelled), len(missed))
     assert got["strict"].alerts_added == len(alerts["strict"] - alerts["default"]) > 0
     assert got["strict"].alerts_dropped == len(alerts["default"] - alerts["strict"])
+
+
+def test_scoring_follows_the_configuration_table(spark, scratch):
+    root = tables_dir("sf0.001")
+    for name in ("case_extract", "zip_state"):
+        spark.read.parquet(f"{root}/{name}.parquet").write.parquet(f"{scratch}/{name}.parquet")
+    changes = _tuning(
+        spark,
+        ("strict", "R-510", "points", "0", DAY(1)),
+        ("strict", "R-401", "points", "33", DAY(1)),
+        ("strict", "R-402", "days", "30", DAY(1)),
+    )
+    changes.write.parquet(f"{scratch}/rule_tuning.parquet")
+    flags = {}
+    for name in ("default", "strict"):
+        written = scoring_jobs.write_flags(spark, scratch, f"{scratch}/{name}", config_name=name)
+        flags[name] = {(r.case_id, r.rule_id): r.points for r in written.collect()}
+    of = lambda name, rule: {case: points for (case, own), points in flags[name].items() if own == rule}
+    assert of("default", "R-510") and not of("strict", "R-510")
+    assert of("default", "R-401").keys() == of("strict", "R-401").keys()
+    assert set(of("strict", "R-401").values()) == {33}
+    assert of("default", "R-402").keys() < of("strict", "R-402").keys()
