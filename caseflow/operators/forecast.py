@@ -105,17 +105,28 @@ def _grain_eq(left: DataFrame, right: DataFrame, lkeys: list[Column] | None = No
     return cond
 
 
-def forecast_vs_actual(forecast: DataFrame, cases: DataFrame, normalize_drug: bool = True, strict: bool = True) -> DataFrame:
+def forecast_vs_actual(
+    forecast: DataFrame, cases: DataFrame, normalize_drug: bool = True, strict: bool = True, year: int | None = None
+) -> DataFrame:
     """Forecast rows full-joined to actual applications, then to enrollments.
 
     The second join matches the first non-NULL of the forecast and application
     keys. Plain equality never matches NULL, so forecast rows with no month, and
     (with ``normalize_drug=False``) NULL drugs, never join. Every forecast row
     survives, so a grain forecast in several quarters repeats its actuals.
+
+    With ``year``, only that year's months are reported, and only its cases read.
     """
-    f = normalize_forecast(forecast, strict=strict, normalize_drug=normalize_drug).alias("f")
-    a = monthly_applications(cases, normalize_drug).alias("a")
-    e = monthly_enrollments(cases, normalize_drug).alias("e")
+    planned = normalize_forecast(forecast, strict=strict, normalize_drug=normalize_drug)
+    received = started = cases
+    if year is not None:
+        # Grains join on equal months, so each side can be cut to the year on its own.
+        planned = planned.filter(year_range("month_start", year))
+        received = cases.filter(year_range("file_receipt_date_time", year, ts=True))
+        started = cases.filter(year_range("eligibility_start_date", year))
+    f = planned.alias("f")
+    a = monthly_applications(received, normalize_drug).alias("a")
+    e = monthly_enrollments(started, normalize_drug).alias("e")
 
     fa = f.join(a, _grain_eq(f, a), "full").select(
         *[F.coalesce(f[k], a[k]).alias(f"k_{k}") for k in GRAIN],
@@ -272,7 +283,7 @@ def forecast_control_report(forecast: DataFrame, cases: DataFrame, year: int = 2
         F.when(F.col("n_tuples") > 0, F.col("n_tuples")).cast("bigint").alias("grouped_total"),
         "null_drug_cases",
     )
-    view = forecast_vs_actual(forecast, cases)
+    view = forecast_vs_actual(forecast, cases, year=year)
     view_side = control_view_total(view, year)
     collapsed = _with_year(
         collapse_fanout(view, year).agg(F.sum("actual_application").cast("bigint").alias("collapsed_total")), year

@@ -170,3 +170,19 @@ def test_raw_drug_diff_pairs(spark):
     view = fc.forecast_vs_actual(f, cases)
     diffs = sorted(r.diff for r in fc.reconcile_actuals(cases, view, 2026).collect())
     assert diffs == [-2, 2]
+
+
+def test_one_years_report_reads_one_years_cases(spark):
+    root = tables_dir("sf0.001")
+    view = fr.forecast_vs_actual(spark, root)
+    for year in (2025, 2026):
+        forecast, cases = fr._inputs(spark, root)
+        own = fc.forecast_vs_actual(forecast, cases, year=year)
+        whole = view.filter(fc.year_range("month_start", year))
+        assert sorted(map(str, own.collect())) == sorted(map(str, whole.collect()))
+    plan = fr.collapse_fanout(spark, root, 2026)._jdf.queryExecution().toString()
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "case_sub_status" in line]
+    assert scans
+    for scan in scans:
+        pushed = scan.split("PushedFilters:")[1]
+        assert "GreaterThanOrEqual(file_receipt_date_time,2026" in pushed or "GreaterThanOrEqual(eligibility_start_date,2026" in pushed
