@@ -252,6 +252,12 @@ def _trigrams(n: Column) -> Column:
     )
 
 
+def _trigram_code(trigram: Column) -> Column:
+    """The three code points as one number, at 21 bits each; numbers compare faster than texts."""
+    points = [F.ascii(F.substring(trigram, i, 1)).cast("bigint") for i in (1, 2, 3)]
+    return F.shiftleft(points[0], 42) + F.shiftleft(points[1], 21) + points[2]
+
+
 def trigram_similarity_pairs(b: DataFrame, text: Column, block: str, threshold: float = 0.3) -> DataFrame:
     """Pairs of rows of different patients in the same ``block`` whose ``text`` trigram sets
     have Jaccard similarity >= ``threshold``.
@@ -262,58 +268,59 @@ def trigram_similarity_pairs(b: DataFrame, text: Column, block: str, threshold:
     value indexes only its first ``|t| - ceil(threshold * |t|) + 1`` trigrams.
     Any pair reaching the threshold shares at least one indexed trigram, so
     joining on (block, trigram) over the prefixes finds every answer without
-    comparing all pairs of a block. Candidates are verified on the full sets.
+    comparing all pairs of a block. A pair is judged where its first common
+    trigram meets and nowhere else, so it comes out once and no candidates are
+    shuffled: what is written between stages grows with the rows, not the pairs.
     Returns case_id, matched_case_id, the block, text, matched_text, similarity;
     repeated rows repeat pairs.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be in (0, 1]")
-    p = _with_multiplicity(
-        b.select("case_id", "patient_id", F.col(block).alias("dob"), text.alias("n")).filter(
-            F.col("dob").isNotNull() & F.col("n").isNotNull()
-        ),
-        ["case_id", "patient_id", "dob", "n"],
-    ).withColumn("t", _trigrams(F.col("n")))
-    keys = ["case_id", "patient_id", "dob", "n"]
-
-    # Global trigram frequency over distinct names, then each name's prefix.
-    names = p.select("n", "t").distinct()
-    tok = names.select("n", F.explode("t").alias("tok"))
+    rows = b.select("case_id", "patient_id", F.col(block).alias("dob"), text.alias("n")).filter(
+        F.col("dob").isNotNull() & F.col("n").isNotNull()
+    )
+
+    # Each distinct text's trigrams, the globally rarest first.
+    tok = rows.select("n").distinct().select("n", F.explode(_trigrams(F.col("n"))).alias("tok"))
+    tok = tok.select("n", _trigram_code(F.col("tok")).alias("tok"))
     freq = tok.groupBy("tok").agg(F.count(F.lit(1)).alias("df"))
-    ranked = tok.join(freq, "tok")
+    ordered = tok.join(freq, "tok").groupBy("n").agg(F.array_sort(F.collect_list(F.struct("df", "tok"))).alias("t"))
+    ordered = ordered.select("n", F.col("t.tok").alias("t"))
     # The epsilon keeps float error from shortening a prefix (a longer one stays exact).
     prefix_len = F.size("t") - F.ceil(F.lit(threshold) * F.size("t") - F.lit(1e-9)).cast("int") + 1
-    ordered = ranked.groupBy("n").agg(F.array_sort(F.collect_list(F.struct("df", "tok"))).alias("o"))
-    prefixes = (
-        names.join(ordered, "n")
-        .select("n", F.slice(F.transform("o", lambda x: x["tok"]), 1, prefix_len).alias("pre"))
-        .select("n", F.explode("pre").alias("tok"))
+    indexed = (
+        _with_multiplicity(rows, ["case_id", "patient_id", "dob", "n"])
+        .join(ordered, "n")
+        .select("*", F.posexplode(F.slice("t", F.lit(1), prefix_len)).alias("pos", "tok"))
     )
-    indexed = p.select(*keys, "t", "mult").join(prefixes, "n")
     a, c = _side(indexed, "a"), _side(indexed, "b")
-    cand = (
-        a.join(
-            c,
-            (F.col("dob_a") == F.col("dob_b"))
-            & (F.col("tok_a") == F.col("tok_b"))
-            & (F.col("patient_id_a") < F.col("patient_id_b")),
+    common = F.array_intersect("t_a", "t_b")
+    sizes = F.size("t_a") + F.size("t_b")
+    # If this trigram is the first common one, only those from here on can be shared.
+    most = F.least(F.size("t_a") - F.col("pos_a"), F.size("t_b") - F.col("pos_b"))
+    sim = F.size(common) / (sizes - F.size(common))
+    # Sorted, as the indexed rows are many times the size by which Spark would choose to broadcast them.
+    found = a.hint("merge").join(
+        c,
+        (F.col("dob_a") == F.col("dob_b"))
+        & (F.col("tok_a") == F.col("tok_b"))
+        & (F.col("patient_id_a") < F.col("patient_id_b"))
+        & (most * (1 + threshold) >= sizes * threshold - 1e-6)
+        & (F.get(common, F.lit(0)) == F.col("tok_a"))
+        & (sim >= threshold),
+    )
+    return _repeat_pairs(
+        found.select(
+            F.col("case_id_a").alias("case_id"),
+            F.col("case_id_b").alias("matched_case_id"),
+            F.col("dob_a").alias(block),
+            F.col("n_a").alias("text"),
+            F.col("n_b").alias("matched_text"),
+            sim.cast("double").alias("similarity"),
+            "mult_a",
+            "mult_b",
         )
-        .select(*[f"{k}_a" for k in keys], *[f"{k}_b" for k in keys], "t_a", "t_b", "mult_a", "mult_b")
-        .dropDuplicates([f"{k}_a" for k in keys] + [f"{k}_b" for k in keys])
     )
-    inter = F.size(F.array_intersect("t_a", "t_b"))
-    sim = inter / (F.size("t_a") + F.size("t_b") - inter)
-    verified = cand.select(
-        F.col("case_id_a").alias("case_id"),
-        F.col("case_id_b").alias("matched_case_id"),
-        F.col("dob_a").alias(block),
-        F.col("n_a").alias("text"),
-        F.col("n_b").alias("matched_text"),
-        sim.cast("double").alias("similarity"),
-        "mult_a",
-        "mult_b",
-    ).filter(F.col("similarity") >= F.lit(threshold))
-    return _repeat_pairs(verified)
 
 
 def similar_name_pairs(b: DataFrame, threshold: float = 0.3) -> DataFrame:

@@ -338,3 +338,20 @@ def test_trigram_pairs_on_addresses(spark):
     pairs = d.trigram_similarity_pairs(_b(spark, rows), alnum_upper("addr1"), "addr_zip", 0.5).collect()
     assert [(r.case_id, r.matched_case_id, r.addr_zip) for r in pairs] == [("A", "B", "10001")]
     assert pairs[0].text == "12MAINSTREET" and pairs[0].matched_text == "12MAINST"
+
+
+def test_similar_pairs_are_judged_in_the_join(spark):
+    """Made-up names of one birth date: every similar pair comes out once, and no pairs are aggregated after the join."""
+    names = ["müller", "mueller", "muller", "müller-smith", "smith", "smyth", "ng", "😀 ng", ""]
+    rows = [_case(case_id=f"C{i}", patient_id=i, dob=dt.date(1970, 1, 1), lname=name) for i, name in enumerate(names)]
+    found = d.similar_name_pairs(_b(spark, rows), 0.2)
+    expected = {
+        (f"C{i}", f"C{j}")
+        for i, a in enumerate(names)
+        for j, b in enumerate(names)
+        if i < j and len(_trigrams(a) & _trigrams(b)) >= 0.2 * len(_trigrams(a) | _trigrams(b))
+    }
+    got = [(r.case_id, r.matched_case_id) for r in found.collect()]
+    assert len(expected) > 5 and len(got) == len(expected) and set(got) == expected
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in plan[: plan.index("Join ")]
