@@ -166,3 +166,13 @@ def test_quote_inside_a_plain_field_is_text(spark, block_lines):
     got = {r.case_id: r.addr1 for r in good.collect()}
     assert got == {"C1": '12" Pipe Rd', "C2": "Elm", "C3": 'a\n"\t b\nc', "C4": '5"', "C5": "Oak"}
     assert bad.isEmpty()
+
+
+def test_records_are_not_moved_to_meet_their_header(spark):
+    """Made-up lines: headers and resent names go to the records, whole records are never shuffled for them."""
+    rows = [("a.tsv", 1, "case_id\tdrug"), ("a.tsv", 2, "C1\tX"), ("a_resend.tsv", 1, "drug\tcase_id"), ("a_resend.tsv", 2, "Y\tC1")]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, line string")
+    good, _ = dv.parse_records(lines)
+    staged = dv.staged_records(good, lines.select("file_name"))
+    assert [(r.file_name, r.case_id, r.drug) for r in staged.collect()] == [("a_resend.tsv", "C1", "Y")]
+    assert staged._jdf.queryExecution().optimizedPlan().toString().count("rightHint=(strategy=broadcast)") == 2
