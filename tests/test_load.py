@@ -352,3 +352,13 @@ def test_exception_report_covers_every_batch_and_drops_what_was_mended(spark, sc
         "before": {"05060001": (1, 1, 1), "05130001": (0, -1, 0)},
         "after": {"05060001": (0, 0, 0), "05130001": (0, 0, 0)},
     }
+
+
+def test_first_fact_takes_one_aggregation(spark):
+    """The newest version wins without sorting out the batches' versions beforehand."""
+    columns = [*ld.FACT_COLUMNS, *ld.ORDER_COLUMNS]
+    rows = [tuple({"case_id": "C1", "batch_id": b, "delivery_date": b}.get(c, "x") for c in columns) for b in ("1", "3", "2")]
+    fact, replaced = ld.merge_fact(None, spark.createDataFrame(rows, columns))
+    assert [r.batch_id for r in fact.collect()] == ["3"]
+    assert sorted((r.batch_id, r.archived_batch_id) for r in replaced.collect()) == [("1", "3"), ("2", "3")]
+    assert fact._jdf.queryExecution().optimizedPlan().toString().count("Aggregate") == 1
