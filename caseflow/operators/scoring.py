@@ -126,7 +126,8 @@ def _members(b: DataFrame, groups: DataFrame, keys: list[str], key_exprs: dict[s
     for k in keys:
         term = rows[f"k_{k}"].eqNullSafe(groups[k]) if k in null_safe else rows[f"k_{k}"] == groups[k]
         cond = term if cond is None else cond & term
-    return rows.join(groups, cond)
+    # The groups, one row per key, are hashed; the cases pass by without being sorted, however many share a key.
+    return rows.join(groups.hint("shuffle_hash"), cond)
 
 
 def detector_hits(

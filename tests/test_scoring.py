@@ -195,3 +195,13 @@ def test_model_back_test_quality(spark, kind):
     assert counts.get(True, 0) >= 50 and counts.get(False, 0) >= 50
     auc = cal.cross_validated_auc(fm, outcomes, [cal.feature_column(r) for r in rules], kind)
     assert auc >= 0.65, auc
+
+
+def test_group_members_are_found_without_sorting_cases(spark):
+    """Made-up groups: each key's group is hashed, a NULL key matching only where it may."""
+    cases = spark.createDataFrame([("C1", "a", None), ("C2", "a", "1"), ("C3", None, None)], "case_id string, x string, y string")
+    groups = spark.createDataFrame([("a", None), ("b", "1")], "g string, z string")
+    found = sc._members(cases, groups, ["g", "z"], {"g": cases["x"], "z": cases["y"]}, {"z"})
+    assert [r.case_id for r in found.collect()] == ["C1"]
+    assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+    assert "strategy=shuffle_hash" in found._jdf.queryExecution().optimizedPlan().toString()
