@@ -176,3 +176,10 @@ def test_records_are_not_moved_to_meet_their_header(spark):
     staged = dv.staged_records(good, lines.select("file_name"))
     assert [(r.file_name, r.case_id, r.drug) for r in staged.collect()] == [("a_resend.tsv", "C1", "Y")]
     assert staged._jdf.queryExecution().optimizedPlan().toString().count("rightHint=(strategy=broadcast)") == 2
+
+
+def test_quotes_of_a_file_in_one_piece_are_read_by_many_tasks(spark):
+    lines = spark.createDataFrame([("f.tsv", 1, "Case ID"), ("f.tsv", 2, "A")], "file_name string, line_no bigint, line string")
+    plan = dv.assemble_records(lines.coalesce(1))._jdf.queryExecution().executedPlan().toString()
+    before_dealing_out = plan.split("Exchange ")[-1]
+    assert "RLIKE" in plan and "RLIKE" not in before_dealing_out
