@@ -118,7 +118,36 @@ def _side(df: DataFrame, side: str) -> DataFrame:
     return df.select(*[F.col(c).alias(f"{c}_{side}") for c in df.columns])
 
 
-def identity_pairs(b: DataFrame, max_dist: int = 2, with_address: bool = False) -> DataFrame:
+def _of_two_patients(matches: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key, the smallest ``match`` of all and that of any other patient: whoever asks, one is somebody else's."""
+    firsts = matches.groupBy(*keys, F.col("match.patient_id")).agg(F.min("match").alias("match"))
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy("match"))
+    return firsts.select(*keys, "match", place.alias("place")).filter(F.col("place") <= 2).drop("place")
+
+
+def _first_matches(p: DataFrame, max_dist: int) -> DataFrame:
+    """Each row of ``p`` (as ``_a``) with the smallest case (as ``_b``) of another patient that it pairs with.
+
+    Surnames are compared instead of cases, so a birth date that very many cases
+    share costs as much as it has surnames.
+    """
+    keys = ["dob", "sx", "n"]
+    p = p.filter(F.col("patient_id").isNotNull())
+    named = _of_two_patients(p.select(*keys, F.struct(*[c for c in p.columns if c != "mult"]).alias("match")), keys)
+    near = named.select(*keys).distinct().join(
+        named.select("match"),
+        (F.col("dob") == F.col("match.dob")) & (F.col("sx") == F.col("match.sx")) & (F.levenshtein(F.col("n"), F.col("match.n")) <= max_dist),
+    )
+    both = _of_two_patients(near, keys).groupBy(*keys).agg(F.min("match").alias("first"), F.max("match").alias("second"))
+    other = F.when(F.col("patient_id") != F.col("first.patient_id"), F.col("first")).when(
+        F.col("patient_id") != F.col("second.patient_id"), F.col("second")
+    )
+    found = p.join(both, keys).select(*p.columns, other.alias("match")).filter(F.col("match").isNotNull())
+    cols = [c for c in p.columns if c != "mult"]
+    return found.select(*[F.col(c).alias(f"{c}_a") for c in cols], *[F.col(f"match.{c}").alias(f"{c}_b") for c in cols])
+
+
+def identity_pairs(b: DataFrame, max_dist: int = 2, with_address: bool = False, first_only: bool = False) -> DataFrame:
     """Case pairs of different patients with the same birth date and a close surname.
 
     Blocking keys are (dob, soundex(surname)); the residual keeps pairs with
@@ -126,6 +155,11 @@ def identity_pairs(b: DataFrame, max_dist: int = 2, with_address: bool = False)
     identical surnames included. Phone and e-mail matches are NULL when either
     side is NULL. ``with_address`` adds ``address_match`` on normalized home
     addresses (equal and non-empty; NULL when either address is NULL).
+
+    With ``first_only``, every case that is in a pair, on either side, comes as
+    ``case_id`` with the smallest case it pairs with, once for all copies of its
+    row: this grows with the cases, while their pairs grow with the square of the
+    cases born on one date.
     """
     cols = ["case_id", "patient_id", "dob", "n", "sx", "phone_norm", "email_norm"]
     p = b.filter(F.col("dob").isNotNull()).select(
@@ -142,7 +176,7 @@ def identity_pairs(b: DataFrame, max_dist: int = 2, with_address: bool = False)
     p = _with_multiplicity(p.filter(F.col("sx").isNotNull()), cols)
     a, c = _side(p, "a"), _side(p, "b")
     dist = F.levenshtein(F.col("n_a"), F.col("n_b"))
-    joined = a.join(
+    joined = _first_matches(p, max_dist) if first_only else a.join(
         c,
         (F.col("dob_a") == F.col("dob_b"))
         & (F.col("sx_a") == F.col("sx_b"))
@@ -164,6 +198,8 @@ def identity_pairs(b: DataFrame, max_dist: int = 2, with_address: bool = False)
             F.col("addr_norm_a").isNull() | F.col("addr_norm_b").isNull(), F.lit(None).cast("boolean")
         ).otherwise((F.col("addr_norm_a") == F.col("addr_norm_b")) & (F.col("addr_norm_a") != F.lit("")))
         out.append(addr_eq.alias("address_match"))
+    if first_only:
+        return joined.select(*out)
     return _repeat_pairs(joined.select(*out, "mult_a", "mult_b"))
 
 

@@ -4,7 +4,7 @@ Every detector's hits become rows of one flag table
 ``(case_id, rule_id, points, evidence, scored_at)``, one row per (case, rule).
 Group rules (rings, clusters, prescribers, contacts) are joined back to the
 current cases on their group keys, null-safely where a key may be NULL, and
-pair rules flag both sides. Points come from a small rule-config table, so
+pair rules flag both sides, with one pair each. Points come from a small rule-config table, so
 weights change without code changes. Everything downstream of the flags is a
 single aggregation by ``case_id``.
 """
@@ -146,9 +146,9 @@ def detector_hits(
         return r in rules
 
     if want("R-100"):
-        p = d.identity_pairs(b, **own("R-100"))
+        # A case is flagged once, however many others it pairs with.
+        p = d.identity_pairs(b, first_only=True, **own("R-100"))
         out.append(_hits(p, "R-100", "case_id", "matched_case_id", "lname_dist", "phone_match", "email_match"))
-        out.append(_hits(p, "R-100", "matched_case_id", F.col("case_id").alias("matched_case_id"), "lname_dist", "phone_match", "email_match"))
     if want("R-110"):
         rings = d.identifier_rings(b, **own("R-110"))
         m = _members(
@@ -240,7 +240,9 @@ def case_flags(
     hits = detector_hits(b, zip_state, active, thresholds)
     weights = config.filter("active").select("rule_id", "points")
     return (
-        hits.groupBy("case_id", "rule_id")
+        # Evidence is sorted to find the smallest: by case, so that no task sorts all cases of one busy prescriber.
+        hits.repartition("case_id", "rule_id")
+        .groupBy("case_id", "rule_id")
         .agg(F.min("evidence").alias("evidence"))
         .join(F.broadcast(weights), "rule_id")
         .select("case_id", "rule_id", F.col("points").cast("int"), "evidence", run_timestamp(scored_at).alias("scored_at"))

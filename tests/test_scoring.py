@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from caseflow.operators import calibration as cal
 from caseflow.operators import detectors as d
@@ -50,6 +51,22 @@ def test_audit_queue_is_repeatable(spark):
     assert {c for c, r in q1 if r == "sample"} == expected
 
 
+def test_cases_of_one_birth_date_are_flagged_without_all_their_pairs(spark):
+    # Made-up cases: 60 of 30 patients and one lone patient's two, all born on one placeholder date.
+    names = ["Smith", "Smyth", "Smithe", "Smoot"]
+    rows = [(f"C{i:03d}", i % 30, dt.date(1900, 1, 1), names[i % 7 % 4], f"555{i % 5}", None) for i in range(60)]
+    rows += [("L1", 99, dt.date(1900, 1, 1), "Quill", "5551", None), ("L2", 99, dt.date(1900, 1, 1), "Quill", "5551", None)]
+    b = spark.createDataFrame(rows, "case_id string, patient_id bigint, dob date, lname string, phone_preferred string, email_addr string")
+    hits = [(r.case_id, r.evidence) for r in sc.detector_hits(b, None, {"R-100"}).collect()]
+    cols = ["lname_dist", "phone_match", "email_match"]
+    pairs = d.identity_pairs(b)
+    sides = pairs.select("case_id", "matched_case_id", *cols).union(pairs.select("matched_case_id", "case_id", *cols))
+    evidence = F.to_json(F.struct("matched_case_id", *cols), {"ignoreNullFields": "false"})
+    expected = sides.groupBy("case_id").agg(F.min(evidence).alias("evidence"))
+    assert sorted(hits) == sorted((r.case_id, r.evidence) for r in expected.collect())
+    assert len(hits) == 60
+
+
 @pytest.mark.parametrize("name", ["sf0.001", "odd"])
 def test_flags_one_row_per_case_and_rule(spark, name):
     root = tables_dir(name)
